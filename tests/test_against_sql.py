@@ -2,7 +2,8 @@
 
 import pytest
 
-from reelstat.operators import billing, reports, stock, views
+from reelstat.operators import analytics, billing, reports, stock, views
+from reelstat.plans import analytics as analytic_jobs
 from reelstat.plans import reports as jobs
 from tests.compare import assert_same, duck
 from tests.conftest import data_root
@@ -36,6 +37,17 @@ CASES = {
     "rewards_report": (jobs.rewards_report, billing.REWARDS_REPORT_SQL),
     "overdue_rentals": (jobs.overdue_rentals, billing.OVERDUE_RENTALS_SQL),
     "payment_rental_reconciliation": (jobs.payment_rental_reconciliation, billing.PAYMENT_RENTAL_RECONCILIATION_SQL),
+    "monthly_revenue_rollup": (analytic_jobs.monthly_revenue_rollup, analytics.MONTHLY_REVENUE_ROLLUP_SQL),
+    "category_revenue_by_quarter": (analytic_jobs.category_revenue_by_quarter, analytics.CATEGORY_REVENUE_BY_QUARTER_SQL),
+    "customer_lifetime_value": (analytic_jobs.customer_lifetime_value, analytics.CUSTOMER_LIFETIME_VALUE_SQL),
+    "film_rank_in_category": (analytic_jobs.film_rank_in_category, analytics.FILM_RANK_IN_CATEGORY_SQL),
+    "rental_gap_days": (analytic_jobs.rental_gap_days, analytics.RENTAL_GAP_DAYS_SQL),
+    "running_store_revenue": (analytic_jobs.running_store_revenue, analytics.RUNNING_STORE_REVENUE_SQL),
+    "cohort_retention": (analytic_jobs.cohort_retention, analytics.COHORT_RETENTION_SQL),
+    "monthly_active_renters": (analytic_jobs.monthly_active_renters, analytics.MONTHLY_ACTIVE_RENTERS_SQL),
+    "concurrent_rentals_peak": (analytic_jobs.concurrent_rentals_peak, analytics.CONCURRENT_RENTALS_PEAK_SQL),
+    "inventory_utilization": (analytic_jobs.inventory_utilization, analytics.INVENTORY_UTILIZATION_SQL),
+    "customer_visit_sessions": (analytic_jobs.customer_visit_sessions, analytics.CUSTOMER_VISIT_SESSIONS_SQL),
 }
 
 
