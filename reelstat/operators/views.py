@@ -168,3 +168,15 @@ def payment_month_end(payment: DataFrame) -> DataFrame:
 PAYMENT_MONTH_END_SQL = """
 SELECT DISTINCT payment_id, payment_date, last_day(payment_date) AS month_end FROM payment
 """
+
+
+FILM_LIST_CAPITALIZED_SQL = """
+WITH n AS (
+  SELECT fa.film_id, upper(left(a.first_name, 1)) || lower(substr(a.first_name, 2))
+                     || upper(left(a.last_name, 1)) || lower(substr(a.last_name, 2)) AS actor
+  FROM film_actor fa JOIN actor a ON fa.actor_id = a.actor_id),
+c AS (SELECT film_id, string_agg(actor, ', ' ORDER BY actor) AS actors FROM n GROUP BY film_id)
+SELECT f.film_id AS fid, f.title, f.description, fc.name AS category, f.rental_rate AS price, f.length, f.rating, c.actors
+FROM film f JOIN (SELECT DISTINCT film_id, name FROM film_category) fc ON f.film_id = fc.film_id
+JOIN c ON c.film_id = f.film_id
+"""

@@ -82,16 +82,18 @@ def _copy_field(f: T.StructField) -> Column:
     c = F.col(f.name)
     t = f.dataType
     if isinstance(t, T.BooleanType):
-        text = F.when(c, "t").otherwise("f")
+        text = F.when(c, "t").when(~c, "f")
     elif isinstance(t, T.TimestampType):
         text = F.date_format(c, TS_FORMAT)
     elif isinstance(t, T.BinaryType):
-        text = F.concat(F.lit("\\x"), F.lower(F.hex(c)))
+        text = F.concat(F.lit("\\\\x"), F.lower(F.hex(c)))
     elif isinstance(t, (T.ArrayType, T.MapType, T.StructType)):
-        text = F.to_json(c)
+        text = _escape(F.to_json(c))
+    elif isinstance(t, T.StringType):
+        text = _escape(c)
     else:
         text = c.cast("string")
-    return F.when(c.isNull(), F.lit(NULL_TOKEN)).otherwise(_escape(text))
+    return F.coalesce(text, F.lit(NULL_TOKEN))
 
 
 def write_copy_text(df: DataFrame, path: str, mode: str = "overwrite") -> None:

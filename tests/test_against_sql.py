@@ -24,6 +24,7 @@ CASES = {
     "actor_info": (jobs.actor_info, views.ACTOR_INFO_SQL),
     "customer_list": (jobs.customer_list, views.CUSTOMER_LIST_SQL),
     "film_list": (jobs.film_list, views.FILM_LIST_SQL),
+    "film_list_capitalized": (jobs.film_list_capitalized, views.FILM_LIST_CAPITALIZED_SQL),
     "sales_by_store": (jobs.sales_by_store, views.SALES_BY_STORE_SQL),
     "staff_list": (jobs.staff_list, views.STAFF_LIST_SQL),
     "address_lines": (jobs.address_lines, views.ADDRESS_LINES_SQL),
