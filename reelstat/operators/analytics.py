@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from reelstat.operators.billing import DEFAULT_AS_OF, _ts
+from reelstat.operators.billing import DEFAULT_AS_OF, _ts, whole_days
 from reelstat.operators.history import current_rentals, distinct_payments
 from reelstat.operators.sequence import with_neighbour, with_running_total
 
@@ -358,3 +358,56 @@ def rental_hours_quantiles_approx(rental: DataFrame, inventory: DataFrame, film_
     q = F.percentile_approx("hours", [0.5, 0.9, 0.99], accuracy)
     return (rows.groupBy(F.col("name").alias("category")).agg(q.alias("q"))
             .select("category", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")))
+
+
+def store_monthly_late_returns(rental: DataFrame, inventory: DataFrame, film: DataFrame) -> DataFrame:
+    """Per store and UTC month of rental: returned rentals, those back a whole day or more late, and the late share."""
+    returned = (current_rentals(rental).where(F.col("return_date").isNotNull())
+                .join(inventory.select("inventory_id", "film_id", "store_id"), "inventory_id")
+                .join(film.select("film_id", "rental_duration"), "film_id")
+                .withColumn("late", whole_days(F.col("rental_date"), F.col("return_date")) - F.col("rental_duration") >= 1))
+    return (returned.groupBy("store_id", F.date_format("rental_date", "yyyy-MM").alias("month"))
+            .agg(F.count(F.lit(1)).alias("returned"), F.count_if("late").alias("late"))
+            .withColumn("late_share", F.col("late") / F.col("returned")))
+
+
+STORE_MONTHLY_LATE_RETURNS_SQL = """
+WITH cur AS (SELECT * FROM rental QUALIFY row_number() OVER (PARTITION BY rental_id ORDER BY last_update DESC) = 1),
+t AS (SELECT i.store_id, strftime(r.rental_date, '%Y-%m') AS month,
+             floor((epoch_us(r.return_date) - epoch_us(r.rental_date)) / 86400000000) - f.rental_duration >= 1 AS late
+      FROM cur r JOIN inventory i ON r.inventory_id = i.inventory_id JOIN film f ON f.film_id = i.film_id
+      WHERE r.return_date IS NOT NULL)
+SELECT store_id, month, count(*)::BIGINT AS returned, count(*) FILTER (WHERE late)::BIGINT AS late,
+       count(*) FILTER (WHERE late) / count(*) AS late_share
+FROM t GROUP BY 1, 2
+"""
+
+
+def film_revenue_per_copy(film: DataFrame, inventory: DataFrame, rental: DataFrame, payment: DataFrame) -> DataFrame:
+    """Per film with copies: copies, current rentals, revenue credited through its copies, and revenue per copy."""
+    copies = inventory.groupBy("film_id").agg(F.count(F.lit(1)).alias("copies"))
+    rented = (current_rentals(rental).select("inventory_id")
+              .join(inventory.select("inventory_id", "film_id"), "inventory_id")
+              .groupBy("film_id").agg(F.count(F.lit(1)).alias("rentals")))
+    revenue = (distinct_payments(payment).select("rental_id", "amount")
+               .join(current_rentals(rental).select("rental_id", "inventory_id"), "rental_id")
+               .join(inventory.select("inventory_id", "film_id"), "inventory_id")
+               .groupBy("film_id").agg(F.sum("amount").alias("revenue")))
+    return (film.select("film_id", "title").join(copies, "film_id")
+            .join(rented, "film_id", "left").join(revenue, "film_id", "left")
+            .select("film_id", "title", "copies", F.coalesce("rentals", F.lit(0)).cast("bigint").alias("rentals"),
+                    F.coalesce("revenue", F.lit(0)).cast("decimal(15,2)").alias("revenue"))
+            .withColumn("revenue_per_copy", (F.col("revenue") / F.col("copies")).cast("decimal(15,2)")))
+
+
+FILM_REVENUE_PER_COPY_SQL = """
+WITH cur AS (SELECT * FROM rental QUALIFY row_number() OVER (PARTITION BY rental_id ORDER BY last_update DESC) = 1),
+c AS (SELECT film_id, count(*) AS copies FROM inventory GROUP BY 1),
+n AS (SELECT i.film_id, count(*) AS rentals FROM cur r JOIN inventory i ON r.inventory_id = i.inventory_id GROUP BY 1),
+v AS (SELECT i.film_id, sum(p.amount) AS revenue FROM (SELECT DISTINCT * FROM payment) p
+      JOIN cur r ON p.rental_id = r.rental_id JOIN inventory i ON r.inventory_id = i.inventory_id GROUP BY 1)
+SELECT f.film_id, f.title, c.copies::BIGINT AS copies, coalesce(n.rentals, 0)::BIGINT AS rentals,
+       CAST(coalesce(v.revenue, 0) AS DECIMAL(15,2)) AS revenue,
+       CAST(coalesce(v.revenue, 0) / c.copies AS DECIMAL(15,2)) AS revenue_per_copy
+FROM film f JOIN c ON f.film_id = c.film_id LEFT JOIN n ON f.film_id = n.film_id LEFT JOIN v ON f.film_id = v.film_id
+"""

@@ -74,23 +74,28 @@ def top_category_by_distinct_amounts(film_category: DataFrame, inventory: DataFr
     """The category whose distinct (amount, link) set sums highest, over three rental-to-payment links.
 
     The links are: same rental, same customer, and the rental's staff id taken as a
-    payment customer id. Because only distinct (name, amount, link) survive, each side
-    is reduced to distinct (name, key) and (key, amount) before the join, which keeps
-    the many-to-many customer link from fanning out.
+    payment customer id. Because only distinct (name, amount, link) survive, both
+    sides are stacked into (link, key) rows and reduced to distinct (name, link, key)
+    and (link, key, amount) before one join, which keeps the many-to-many customer
+    link from fanning out and reads rentals and payments once.
     """
     names = film_category.select("name").distinct()
+    links = F.explode(F.array(
+        F.struct(F.lit("rental").alias("link"), F.col("rental_id").alias("k")),
+        F.struct(F.lit("customer").alias("link"), F.col("customer_id").alias("k")),
+        F.struct(F.lit("staff").alias("link"), F.col("staff_id").alias("k"))))
     reach = (film_category.select("film_id", "name")
              .join(inventory.select("film_id", "inventory_id"), "film_id")
              .join(current_rentals(rental).select("inventory_id", "rental_id", "customer_id", "staff_id"),
-                   "inventory_id"))
-    pay = payment.select("rental_id", "customer_id", "amount")
-    links = []
-    for link, key, pay_key in (("rental", "rental_id", "rental_id"), ("customer", "customer_id", "customer_id"),
-                               ("staff", "staff_id", "customer_id")):
-        left = reach.select("name", F.col(key).alias("k")).distinct()
-        right = pay.select(F.col(pay_key).alias("k"), "amount").distinct()
-        links.append(left.join(right, "k").select("name", "amount", F.lit(link).alias("link")))
-    triples = links[0].unionByName(links[1]).unionByName(links[2]).distinct()
+                   "inventory_id")
+             .select("name", links.alias("x")).select("name", "x.link", "x.k").distinct())
+    paid_links = F.explode(F.array(
+        F.struct(F.lit("rental").alias("link"), F.col("rental_id").alias("k")),
+        F.struct(F.lit("customer").alias("link"), F.col("customer_id").alias("k")),
+        F.struct(F.lit("staff").alias("link"), F.col("customer_id").alias("k"))))
+    paid = (payment.select(paid_links.alias("x"), "amount")
+            .select("x.link", "x.k", "amount").distinct())
+    triples = reach.join(paid, ["link", "k"]).select("name", "amount", "link").distinct()
     sums = triples.groupBy("name").agg(F.sum("amount").alias("sum_amount"))
     return (names.join(sums, "name", "left")
             .orderBy(F.desc_nulls_last("sum_amount"), F.asc_nulls_last("name"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstat.operators import analytics
+from reelstat.operators import analytics, pairs
 from reelstat.sources.tables import Tables
 
 
@@ -67,3 +67,18 @@ def distinct_renters_per_film_approx(spark: SparkSession, root: str) -> DataFram
 def rental_hours_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return analytics.rental_hours_quantiles_approx(t["rental"], t["inventory"], t["film_category"])
+
+
+def co_rented_film_pairs(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return pairs.co_rented_film_pairs(t["rental"], t["inventory"])
+
+
+def store_monthly_late_returns(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return analytics.store_monthly_late_returns(t["rental"], t["inventory"], t["film"])
+
+
+def film_revenue_per_copy(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return analytics.film_revenue_per_copy(t["film"], t["inventory"], t["rental"], t["payment"])

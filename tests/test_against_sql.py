@@ -49,6 +49,8 @@ CASES = {
     "concurrent_rentals_peak": (analytic_jobs.concurrent_rentals_peak, analytics.CONCURRENT_RENTALS_PEAK_SQL),
     "inventory_utilization": (analytic_jobs.inventory_utilization, analytics.INVENTORY_UTILIZATION_SQL),
     "customer_visit_sessions": (analytic_jobs.customer_visit_sessions, analytics.CUSTOMER_VISIT_SESSIONS_SQL),
+    "store_monthly_late_returns": (analytic_jobs.store_monthly_late_returns, analytics.STORE_MONTHLY_LATE_RETURNS_SQL),
+    "film_revenue_per_copy": (analytic_jobs.film_revenue_per_copy, analytics.FILM_REVENUE_PER_COPY_SQL),
 }
 
 

@@ -48,3 +48,15 @@ def test_fetch_classifies_every_status(spark):
 def test_run_date_default(spark):
     rows = http_feed.request_dates(spark, [7], run_date=dt.date(2024, 2, 29)).collect()
     assert [(r.shop_id, r.request_date) for r in rows] == [(7, dt.date(2024, 2, 29))]
+
+
+def test_daily_ingest_lands_and_reruns(spark, workdir):
+    from reelstat.plans import feed as feed_jobs
+    from reelstat.sources import zone
+    day = dt.date(2024, 6, 2)
+    status = {r.shop_id: r.outcome for r in feed_jobs.ingest_daily(spark, [1, 2, 3, 4], scripted_transport, workdir,
+                                                                    run_date=day).collect()}
+    assert status == {1: "loaded", 2: "empty", 3: "failed", 4: "failed"}
+    feed_jobs.ingest_daily(spark, [1, 2], scripted_transport, workdir, dates=[day])
+    landed = {(r.shop_id, r.product_id, r.date) for r in zone.read_records(spark, f"{workdir}/records").collect()}
+    assert landed == {(1, 9, day)}
