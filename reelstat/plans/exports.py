@@ -140,3 +140,32 @@ PAYMENT_MONTH_PARTITIONS_SQL = """
 SELECT *, strftime(payment_date, '%Y-%m') AS payment_month FROM payment
 WHERE strftime(payment_date, '%Y-%m') BETWEEN '2024-01' AND '2025-06'
 """
+
+
+EXPORTED_TABLE_ROWS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*)::BIGINT AS rows FROM {name}" for name in schema.DATABASE_TABLES)
+
+SNAPSHOT_ROWS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, DATE '2025-07-01' AS snapshot_date, count(*)::BIGINT AS rows FROM {name}"
+    for name in schema.DATABASE_TABLES)
+
+FILM_QUERY_EXPORT_SQL = """
+SELECT film_id, title, description, release_year, language_id, original_language_id, rental_duration, rental_rate,
+       length, replacement_cost, rating, array_to_string(special_features, ',') AS special_features, last_update
+FROM film WHERE film_id > 0
+"""
+
+
+def _report_suite_rows_sql() -> str:
+    from reelstat.operators import reports as r
+    statements = [("films_per_category", r.FILMS_PER_CATEGORY_SQL), ("top_actors_by_loan_days", r.TOP_ACTORS_BY_LOAN_DAYS_SQL),
+                  ("top_category_by_distinct_amounts", r.TOP_CATEGORY_BY_DISTINCT_AMOUNTS_SQL),
+                  ("films_without_inventory", r.FILMS_WITHOUT_INVENTORY_SQL),
+                  ("top_actors_in_category", r.TOP_ACTORS_IN_CATEGORY_SQL),
+                  ("customer_activity_by_city", r.CUSTOMER_ACTIVITY_BY_CITY_SQL),
+                  ("top_category_by_city_pattern", r.TOP_CATEGORY_BY_CITY_PATTERN_SQL)]
+    return " UNION ALL ".join(f"SELECT '{name}' AS report, (SELECT count(*) FROM ({sql}) q)::BIGINT AS rows"
+                              for name, sql in statements)
+
+
+REPORT_SUITE_ROWS_SQL = _report_suite_rows_sql()
