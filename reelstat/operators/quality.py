@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstat import schema
@@ -50,6 +50,9 @@ CHECK_COLUMNS_SQL = " UNION ALL ".join(
        "(release_year < 1901 OR release_year > 2155))::BIGINT FROM film"])
 
 
+# Timestamps in key values are written in UTC with all six fraction digits.
+KEY_TS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+
 UNIQUE_TABLES = ["film", "actor", "film_actor", "film_category", "inventory", "address", "renter", "staff", "store",
                  "rental"]
 
@@ -62,15 +65,29 @@ def check_unique(db: Mapping[str, DataFrame], rules=None) -> DataFrame:
         df = db[table].select(*cols)
         for c in cols:
             df = df.where(F.col(c).isNotNull())
+        types = dict(df.dtypes)
+        text = [F.date_format(c, KEY_TS_FORMAT) if types[c] == "timestamp" else F.col(c).cast("string") for c in cols]
         parts.append(df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
                      .select(F.lit(f"{table}({','.join(cols)})").alias("rule"),
-                             F.concat_ws("|", *[F.col(c).cast("string") for c in cols]).alias("key_value"), "n"))
+                             F.concat_ws("|", *text).alias("key_value"), "n"))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
 
 
+def _unique_rule_sql(table: str, cols: list[str]) -> str:
+    timestamps = {"rental_date"}
+    text = " || '|' || ".join(f"strftime({c}, '%Y-%m-%d %H:%M:%S.%f')" if c in timestamps else f"CAST({c} AS VARCHAR)"
+                              for c in cols)
+    where = " AND ".join(f"{c} IS NOT NULL" for c in cols)
+    return (f"SELECT '{table}({','.join(cols)})' AS rule, {text} AS key_value, count(*)::BIGINT AS n FROM {table} "
+            f"WHERE {where} GROUP BY {', '.join(cols)} HAVING count(*) > 1")
+
+
+CHECK_UNIQUE_SQL = " UNION ALL ".join(_unique_rule_sql(t, c) for t, c in schema.UNIQUE_RULES if t in UNIQUE_TABLES)
+
+
 def check_foreign_keys(db: Mapping[str, DataFrame], rules=schema.FOREIGN_KEYS) -> DataFrame:
     """Child rows (with repeats) whose non-NULL reference matches no parent row, per relationship."""
     parts = []
@@ -89,7 +106,3 @@ CHECK_FOREIGN_KEYS_SQL = " UNION ALL ".join(
     f"SELECT '{c}.{col}' AS rule, count(*)::BIGINT AS orphans FROM {c} WHERE {col} IS NOT NULL "
     f"AND {col} NOT IN (SELECT {pc} FROM {p} WHERE {pc} IS NOT NULL)"
     for c, col, p, pc in schema.FOREIGN_KEYS)
-
-
-def empty_violations(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], "rule string, violations bigint")

@@ -25,13 +25,17 @@ def _counts(spark: SparkSession, rows: list[tuple], ddl: str) -> DataFrame:
 
 
 def export_all_tables(spark: SparkSession, tables, out_root: str, fmt: str = "csv",
-                      names: list[str] = schema.DATABASE_TABLES) -> DataFrame:
-    """Write every table to ``<out_root>/<table>`` (overwriting that table's previous export); rows per table."""
+                      names: list[str] = schema.DATABASE_TABLES, replace: bool = True) -> DataFrame:
+    """Write every table to ``<out_root>/<table>``; rows per table.
+
+    With ``replace`` (the daily export's behaviour) each table's previous export
+    folder, written by this job, is replaced; otherwise an existing folder is refused.
+    """
     writer = {"csv": files.write_csv, "copy": files.write_copy_text}[fmt]
     rows = []
     for name in names:
         df = tables[name]
-        writer(df, f"{out_root.rstrip('/')}/{name}")
+        writer(df, f"{out_root.rstrip('/')}/{name}", mode="overwrite" if replace else "errorifexists")
         rows.append((name, df.count()))
     return _counts(spark, rows, "table_name string, rows bigint")
 
@@ -77,7 +81,7 @@ def payment_month_partitions(spark: SparkSession, root: str, first: str = "2024-
     inside, rejects = route_by_month(Tables(spark, root)["payment"], "payment_date", first, last)
     inside.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("payment_month").parquet(
         f"{out}/payment")
-    rejects.write.mode("overwrite").parquet(f"{out}/rejects")
+    rejects.write.mode("errorifexists").parquet(f"{out}/rejects")
     read_schema = T.StructType(schema.struct_type("payment").fields + [T.StructField("payment_month", T.StringType())])
     return spark.read.schema(read_schema).parquet(f"{out}/payment")
 
@@ -128,7 +132,7 @@ def report_suite_run(spark: SparkSession, root: str, out_root: str | None = None
     for name, job in CODED_REPORTS:
         try:
             path = f"{out_root.rstrip('/')}/{name}"
-            job(spark, root).write.mode("overwrite").parquet(path)
+            job(spark, root).write.mode("errorifexists").parquet(path)
             rows.append((name, spark.read.parquet(path).count()))
         except Exception:
             log.exception("report %s failed", name)

@@ -33,7 +33,7 @@ def rental_current_upsert(spark: SparkSession, root: str, target: str | None = N
 def load_clean_payments(payment: DataFrame, target: str) -> int:
     """Write payments without exact repeats to ``target``; returns how many repeats were removed."""
     clean = distinct_payments(payment)
-    clean.write.mode("overwrite").parquet(target)
+    clean.write.mode("errorifexists").parquet(target)
     written = clean.sparkSession.read.parquet(target).count()
     removed = payment.count() - written
     log.info("payment load: %d rows written, %d exact repeats removed", written, removed)

@@ -59,8 +59,11 @@ def decode_from_csv(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """CSV with a header; reads back losslessly with ``read_csv`` and the table's schema."""
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """CSV with a header; reads back losslessly with ``read_csv`` and the table's schema.
+
+    An existing target is refused unless ``mode="overwrite"`` is asked for.
+    """
     encode_for_csv(df).write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
@@ -96,7 +99,7 @@ def _copy_field(f: T.StructField) -> Column:
     return F.coalesce(text, F.lit(NULL_TOKEN))
 
 
-def write_copy_text(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_copy_text(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """One line per row, fields joined by a tab, in the database copy text format."""
     line = F.concat_ws("\t", *[_copy_field(f) for f in df.schema.fields])
     df.select(line.alias("value")).write.mode(mode).text(path)
@@ -163,7 +166,7 @@ def avro_schema(name: str, schema: T.StructType) -> str:
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 
 
-def write_avro(df: DataFrame, path: str, record_schema: str, mode: str = "overwrite") -> None:
+def write_avro(df: DataFrame, path: str, record_schema: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).format(AVRO).option("avroSchema", record_schema).save(path)
 
 

@@ -15,6 +15,7 @@ UTC = dt.timezone.utc
 SQL_CASES = {
     "check_columns": (jobs.check_columns, quality.CHECK_COLUMNS_SQL),
     "check_foreign_keys": (jobs.check_foreign_keys, quality.CHECK_FOREIGN_KEYS_SQL),
+    "check_unique": (jobs.check_unique, quality.CHECK_UNIQUE_SQL),
     "build_search_terms": (jobs.build_search_terms, search.BUILD_SEARCH_TERMS_SQL),
     "search_term_index": (jobs.search_term_index, search.SEARCH_TERM_INDEX_SQL),
     "film_duplicate_titles": (jobs.film_duplicate_titles, search.FILM_DUPLICATE_TITLES_SQL),
