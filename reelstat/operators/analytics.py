@@ -397,7 +397,7 @@ def film_revenue_per_copy(film: DataFrame, inventory: DataFrame, rental: DataFra
             .join(rented, "film_id", "left").join(revenue, "film_id", "left")
             .select("film_id", "title", "copies", F.coalesce("rentals", F.lit(0)).cast("bigint").alias("rentals"),
                     F.coalesce("revenue", F.lit(0)).cast("decimal(15,2)").alias("revenue"))
-            .withColumn("revenue_per_copy", (F.col("revenue") / F.col("copies")).cast("decimal(15,2)")))
+            .withColumn("revenue_per_copy", F.col("revenue").cast("double") / F.col("copies")))
 
 
 FILM_REVENUE_PER_COPY_SQL = """
@@ -408,6 +408,6 @@ v AS (SELECT i.film_id, sum(p.amount) AS revenue FROM (SELECT DISTINCT * FROM pa
       JOIN cur r ON p.rental_id = r.rental_id JOIN inventory i ON r.inventory_id = i.inventory_id GROUP BY 1)
 SELECT f.film_id, f.title, c.copies::BIGINT AS copies, coalesce(n.rentals, 0)::BIGINT AS rentals,
        CAST(coalesce(v.revenue, 0) AS DECIMAL(15,2)) AS revenue,
-       CAST(coalesce(v.revenue, 0) / c.copies AS DECIMAL(15,2)) AS revenue_per_copy
+       CAST(coalesce(v.revenue, 0) AS DOUBLE) / c.copies AS revenue_per_copy
 FROM film f JOIN c ON f.film_id = c.film_id LEFT JOIN n ON f.film_id = n.film_id LEFT JOIN v ON f.film_id = v.film_id
 """
