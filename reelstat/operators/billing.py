@@ -91,6 +91,9 @@ def rewards_report(renter: DataFrame, payment: DataFrame, min_purchases: int = 2
     if isinstance(as_of, str):
         as_of = dt.date.fromisoformat(as_of)
     start, end = month_three_back(as_of)
+    if "payment_month" in payment.columns:
+        # Payments laid out by month: the partition filter lets Spark read only that month's folder.
+        payment = payment.where(F.col("payment_month") == F.lit(start.strftime("%Y-%m"))).drop("payment_month")
     qualified = (distinct_payments(payment)
                  .where((F.col("payment_date") >= F.lit(start)) & (F.col("payment_date") < F.lit(end)))
                  .groupBy("customer_id")

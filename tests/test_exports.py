@@ -127,3 +127,28 @@ def test_report_suite(spark, workdir):
     got = {r.report: r.rows for r in exports.report_suite_run(spark, data_root("sf0.001"), workdir).collect()}
     assert list(got) == [name for name, _ in exports.CODED_REPORTS]
     assert got["top_actors_by_loan_days"] <= 10 and got["top_category_by_distinct_amounts"] == 1
+
+
+def test_rewards_prune_month_partitions(spark, workdir):
+    from reelstat.operators import billing
+    root = data_root("sf0.01")
+    routed = exports.payment_month_partitions(spark, root, out=os.path.join(workdir, "pm"))
+    tables = Tables(spark, root)
+    by_month = billing.rewards_report(tables["renter"], routed)
+    plain = billing.rewards_report(tables["renter"], tables["payment"])
+    assert same_multiset(by_month, plain)
+    plan = by_month._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(payment_month" in plan and "2025-03" in plan
+
+
+def test_json_array_file_with_declared_schema(spark, workdir):
+    from pyspark.sql import types as T
+    # Sparse records made up for the test: one lacks a make, one lacks a year, one has a five-digit year.
+    path = os.path.join(workdir, "cars.json")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write('[{"model": "A", "make": "X", "year": 2001}, {"model": "B", "year": 1999}, '
+                '{"model": "C", "make": "Y"}, {"model": "D", "make": "Z", "year": 20001}]')
+    schema_ = T.StructType([T.StructField("model", T.StringType()), T.StructField("make", T.StringType()),
+                            T.StructField("year", T.IntegerType())])
+    rows = sorted(tuple(r) for r in files.read_json_records(spark, path, schema_, multi_line=True).collect())
+    assert rows == [("A", "X", 2001), ("B", None, 1999), ("C", "Y", None), ("D", "Z", 20001)]
