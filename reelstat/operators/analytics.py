@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from reelstat.operators.billing import DEFAULT_AS_OF, _ts, whole_days
+from reelstat.operators.billing import DEFAULT_AS_OF, timestamp_literal, whole_days
 from reelstat.operators.history import current_rentals, distinct_payments
 from reelstat.operators.sequence import with_neighbour, with_running_total
 
@@ -235,7 +235,7 @@ def _loan_events(intervals: DataFrame, key: str) -> DataFrame:
 
 def concurrent_rentals_peak(rental: DataFrame, inventory: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per store, the most rentals out at one instant and the first instant it is reached (half-open loans)."""
-    cut = _ts(as_of)
+    cut = timestamp_literal(as_of)
     loans = (current_rentals(rental).where(F.col("rental_date") < cut)
              .join(inventory.select("inventory_id", "store_id"), "inventory_id")
              .select("store_id", F.col("rental_date").alias("start"),

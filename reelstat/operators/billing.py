@@ -24,7 +24,8 @@ def whole_days(start: Column, end: Column) -> Column:
     return F.floor((F.unix_micros(end) - F.unix_micros(start)) / F.lit(DAY_MICROS)).cast("bigint")
 
 
-def _ts(value) -> Column:
+def timestamp_literal(value) -> Column:
+    """A timestamp literal from a datetime or ISO text; naive values are taken as UTC."""
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
     if isinstance(value, dt.datetime) and value.tzinfo is None:
@@ -48,7 +49,7 @@ def rental_charges(rental: DataFrame, inventory: DataFrame, film: DataFrame) ->
 def customer_balance(renter: DataFrame, rental: DataFrame, inventory: DataFrame, film: DataFrame,
                      payment: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Balance of every renter at ``as_of``: rental and late fees of rentals begun by then, less payments made by then."""
-    cut = _ts(as_of)
+    cut = timestamp_literal(as_of)
     charges = (rental_charges(rental, inventory, film).where(F.col("rental_date") <= cut)
                .groupBy("customer_id").agg(F.sum("charge").alias("charges")))
     paid = (distinct_payments(payment).where(F.col("payment_date") <= cut)
@@ -113,7 +114,7 @@ SELECT * FROM renter WHERE customer_id IN (SELECT customer_id FROM q)
 
 def overdue_rentals(rental: DataFrame, inventory: DataFrame, film: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Rentals begun by ``as_of`` and kept at least one whole day past their due time (returned or still out)."""
-    cut = _ts(as_of)
+    cut = timestamp_literal(as_of)
     due = F.col("rental_date") + F.make_dt_interval(days=F.col("rental_duration").cast("int"))
     end = F.coalesce(F.col("return_date"), cut)
     return (current_rentals(rental).where(F.col("rental_date") <= cut)
