@@ -1,0 +1 @@
+"""Column helpers built from Spark functions."""

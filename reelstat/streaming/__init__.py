@@ -1,0 +1 @@
+"""Structured Streaming jobs over the feed, rental and payment streams."""
