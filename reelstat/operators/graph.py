@@ -69,3 +69,26 @@ def separation_degrees(actor: DataFrame, film_actor: DataFrame, source=None) ->
                                .join(visited.select("actor_id"), "actor_id", "left_anti"))
         visited = cut_lineage(visited.unionByName(frontier.withColumn("degree", F.lit(degree))))
     return visited.select("actor_id", F.col("degree").cast("int"))
+
+
+_LINKS_SQL = """
+links AS (SELECT DISTINCT actor_id, film_id FROM film_actor WHERE actor_id IN (SELECT actor_id FROM actor)),
+edges AS (SELECT DISTINCT a.actor_id AS src, b.actor_id AS dst FROM links a JOIN links b ON a.film_id = b.film_id)"""
+
+COSTAR_COMPONENTS_SQL = f"""
+WITH RECURSIVE {_LINKS_SQL},
+reach(src, dst) AS (
+  SELECT actor_id, actor_id FROM actor
+  UNION SELECT r.src, e.dst FROM reach r JOIN edges e ON r.dst = e.src)
+SELECT src AS actor_id, min(dst) AS component_id FROM reach GROUP BY src
+"""
+
+SEPARATION_DEGREES_SQL = f"""
+WITH RECURSIVE {_LINKS_SQL},
+source AS (SELECT actor_id FROM links GROUP BY actor_id ORDER BY count(*) DESC, actor_id LIMIT 1),
+bfs(actor_id, d) AS (
+  SELECT actor_id, 0 FROM source
+  UNION SELECT e.dst, b.d + 1 FROM bfs b JOIN edges e ON b.actor_id = e.src
+  WHERE b.d < (SELECT count(*) FROM actor))
+SELECT actor_id, min(d)::INTEGER AS degree FROM bfs GROUP BY actor_id
+"""

@@ -57,3 +57,12 @@ def test_degrees_match_brute_force(spark, scale):
                 todo.append(b)
     got = {r.actor_id: r.degree for r in jobs.actor_separation_degrees(spark, root, source).collect()}
     assert got == dist
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_graph_jobs_match_sql(spark, scale):
+    from reelstat.operators import graph
+    from tests.compare import assert_same, duck
+    root = data_root(scale)
+    assert_same(jobs.actor_costar_components(spark, root), duck(root), graph.COSTAR_COMPONENTS_SQL)
+    assert_same(jobs.actor_separation_degrees(spark, root), duck(root), graph.SEPARATION_DEGREES_SQL)
