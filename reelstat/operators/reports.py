@@ -190,25 +190,27 @@ def top_category_by_city_pattern(inventory: DataFrame, film: DataFrame, film_cat
     Every copy pairs with every renter of its store. The pairs are never formed:
     with D(category, store) = summed loan days of the store's copies and
     N(store, city) = renters of the store living in the city, the total of a
-    (category, city) is the sum over stores of D * N.
+    (category, city) is the sum over stores of D * N. Each city is tagged with
+    the pattern groups it falls in, so D meets N in one join for both groups.
     """
     d = (inventory.select("film_id", "store_id")
          .join(film.select("film_id", "rental_duration"), "film_id")
          .groupBy("film_id", "store_id").agg(F.sum("rental_duration").alias("days"))
          .join(film_category.select("film_id", "name"), "film_id", "left")
          .groupBy(F.col("name").alias("category"), "store_id").agg(F.sum("days").alias("d")))
+    tags = F.filter(F.array(*[F.when(_city_matches(F.col("city"), how, pattern), F.lit(group))
+                              for group, (how, pattern) in CITY_PATTERNS.items()]), lambda t: t.isNotNull())
     cities = (renter.select("store_id", "address_id")
               .join(address.select("address_id", "city"), "address_id", "left")
-              .groupBy("store_id", "city").agg(F.count(F.lit(1)).alias("n")))
-    results = []
-    for how, pattern in CITY_PATTERNS.values():
-        n = cities.where(_city_matches(F.col("city"), how, pattern))
-        totals = (d.join(n, "store_id")
-                  .groupBy("category", "city")
-                  .agg(F.sum(F.col("d") * F.col("n")).cast("bigint").alias("total_duration")))
-        best = totals.agg(F.max("total_duration").alias("total_duration"))
-        results.append(totals.join(F.broadcast(best), "total_duration").select("category", "city", "total_duration"))
-    return results[0].unionByName(results[1]).distinct().orderBy(F.desc("total_duration"), "category", "city")
+              .groupBy("store_id", "city").agg(F.count(F.lit(1)).alias("n"))
+              .select("store_id", "city", "n", F.explode(tags).alias("pattern")))
+    totals = (d.join(cities, "store_id")
+              .groupBy("pattern", "category", "city")
+              .agg(F.sum(F.col("d") * F.col("n")).cast("bigint").alias("total_duration")))
+    best = totals.groupBy("pattern").agg(F.max("total_duration").alias("total_duration"))
+    return (totals.join(F.broadcast(best), ["pattern", "total_duration"])
+            .select("category", "city", "total_duration").distinct()
+            .orderBy(F.desc("total_duration"), "category", "city"))
 
 
 TOP_CATEGORY_BY_CITY_PATTERN_SQL = """
