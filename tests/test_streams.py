@@ -77,3 +77,18 @@ def test_hourly_revenue_stream(spark, workdir):
     args = (spark, folder, "*.parquet", Tables(spark, root)["staff"], os.path.join(workdir, "t"),
             os.path.join(workdir, "c"))
     assert_same(rentals.store_revenue_stream_hourly(*args), duck(root), rentals.HOURLY_STORE_REVENUE_SQL)
+
+
+def test_month_partitioned_merge(spark, workdir):
+    from reelstat import schema
+    from reelstat.sources.keyed import KeyedTable
+    rental = Tables(spark, data_root("odd"))["rental"]
+    table = KeyedTable(spark, os.path.join(workdir, "m"), ["rental_id"], "last_update", schema.column_names("rental"),
+                       partition_by=["month"], buckets=4)
+    with_month = rental.withColumn("month", F.date_format("rental_date", "yyyy-MM"))
+    for part in with_month.randomSplit([1.0, 1.0], seed=11):
+        table.merge(part)
+    table.merge(with_month)
+    assert same_multiset(table.read(), current_rentals(rental).select(*rental.columns))
+    months = {r.month for r in spark.read.parquet(os.path.join(workdir, "m")).select("month").distinct().collect()}
+    assert len(months) > 1
