@@ -25,7 +25,7 @@ PERIOD_END = dt.datetime(2025, 7, 1, tzinfo=UTC)
 
 def credited_payments(payment: DataFrame, rental: DataFrame, inventory: DataFrame) -> DataFrame:
     """Distinct payments with the store and film of their current rental's copy; unmatched ones drop out."""
-    return (distinct_payments(payment).select("rental_id", "amount", "payment_date")
+    return (distinct_payments(payment, "rental_id").select("rental_id", "amount", "payment_date")
             .join(current_rentals(rental).select("rental_id", "inventory_id"), "rental_id")
             .join(inventory.select("inventory_id", "store_id", "film_id"), "inventory_id"))
 
@@ -389,7 +389,7 @@ def film_revenue_per_copy(film: DataFrame, inventory: DataFrame, rental: DataFra
     rented = (current_rentals(rental).select("inventory_id")
               .join(inventory.select("inventory_id", "film_id"), "inventory_id")
               .groupBy("film_id").agg(F.count(F.lit(1)).alias("rentals")))
-    revenue = (distinct_payments(payment).select("rental_id", "amount")
+    revenue = (distinct_payments(payment, "rental_id").select("rental_id", "amount")
                .join(current_rentals(rental).select("rental_id", "inventory_id"), "rental_id")
                .join(inventory.select("inventory_id", "film_id"), "inventory_id")
                .groupBy("film_id").agg(F.sum("amount").alias("revenue")))

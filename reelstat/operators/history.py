@@ -15,13 +15,11 @@ def latest_versions(df: DataFrame, key: str, version: str) -> DataFrame:
     """Per ``key`` the row with the greatest ``version``.
 
     One shuffle on the key with map-side partial aggregation; a key has only a few
-    versions, so no group grows with the data.
+    versions, so no group grows with the data. Each column is an aggregate of its
+    own, so columns that the caller drops are neither read nor shuffled.
     """
     others = [c for c in df.columns if c != key]
-    ordered = F.struct(F.col(version).alias("__v"), *[F.col(c) for c in others])
-    return (df.groupBy(key)
-            .agg(F.max(ordered).alias("__row"))
-            .select(key, *[F.col(f"__row.{c}").alias(c) for c in others]))
+    return df.groupBy(key).agg(*[F.max_by(c, version).alias(c) for c in others])
 
 
 def current_rentals(rental: DataFrame) -> DataFrame:
@@ -29,9 +27,13 @@ def current_rentals(rental: DataFrame) -> DataFrame:
     return latest_versions(rental, "rental_id", "last_update")
 
 
-def distinct_payments(payment: DataFrame) -> DataFrame:
-    """Payments without exact repeats (refunds, zero amounts and odd dates stay)."""
-    return payment.dropDuplicates()
+def distinct_payments(payment: DataFrame, joined_on: str | None = None) -> DataFrame:
+    """Payments without exact repeats (refunds, zero amounts and odd dates stay).
+
+    ``joined_on`` names an evenly spread column of the next join, whose partitioning
+    then serves both steps.
+    """
+    return (payment.repartition(joined_on) if joined_on else payment).dropDuplicates()
 
 
 CURRENT_RENTAL_SQL = """

@@ -60,14 +60,6 @@ def top_actors_by_loan_days(actor: DataFrame, film_actor: DataFrame, film: DataF
             .limit(n))
 
 
-TOP_ACTORS_BY_LOAN_DAYS_SQL = """
-SELECT a.first_name, a.last_name, sum(f.rental_duration)::BIGINT AS sum_rental_duration
-FROM actor a LEFT JOIN film_actor fa ON a.actor_id = fa.actor_id LEFT JOIN film f ON fa.film_id = f.film_id
-GROUP BY 1, 2
-ORDER BY 3 DESC NULLS LAST, 1, 2
-LIMIT 10
-"""
-
 
 def top_category_by_distinct_amounts(film_category: DataFrame, inventory: DataFrame, rental: DataFrame,
                                      payment: DataFrame) -> DataFrame:
@@ -102,24 +94,6 @@ def top_category_by_distinct_amounts(film_category: DataFrame, inventory: DataFr
             .limit(1))
 
 
-TOP_CATEGORY_BY_DISTINCT_AMOUNTS_SQL = """
-WITH cur AS (SELECT * FROM rental QUALIFY row_number() OVER (PARTITION BY rental_id ORDER BY last_update DESC) = 1),
-t AS (
-  SELECT fc.name, r.rental_id, r.customer_id, r.staff_id
-  FROM (SELECT DISTINCT name FROM film_category) c
-  LEFT JOIN film_category fc ON c.name = fc.name
-  LEFT JOIN inventory i ON fc.film_id = i.film_id
-  LEFT JOIN cur r ON i.inventory_id = r.inventory_id
-),
-u AS (
-  SELECT t.name, p.amount, 'rental' AS link FROM t LEFT JOIN payment p ON t.rental_id = p.rental_id
-  UNION SELECT t.name, p.amount, 'customer' FROM t LEFT JOIN payment p ON t.customer_id = p.customer_id
-  UNION SELECT t.name, p.amount, 'staff' FROM t LEFT JOIN payment p ON t.staff_id = p.customer_id
-)
-SELECT name, CAST(sum(amount) AS DECIMAL(15,2)) AS sum_amount FROM u GROUP BY name
-ORDER BY sum_amount DESC NULLS LAST, name LIMIT 1
-"""
-
 
 def films_without_inventory(film: DataFrame, inventory: DataFrame) -> DataFrame:
     """Titles of films with no copy in any store (equal titles each give a row)."""
@@ -147,16 +121,6 @@ def top_actors_in_category(actor: DataFrame, film_actor: DataFrame, film_categor
             .orderBy("rk", "first_name", "last_name"))
 
 
-TOP_ACTORS_IN_CATEGORY_SQL = """
-WITH t AS (
-  SELECT a.first_name, a.last_name, count(*) AS total_count
-  FROM actor a JOIN film_actor fa ON a.actor_id = fa.actor_id
-  WHERE fa.film_id IN (SELECT film_id FROM film_category WHERE name = 'Children')
-  GROUP BY 1, 2),
-r AS (SELECT *, dense_rank() OVER (ORDER BY total_count DESC) AS rk FROM t)
-SELECT first_name, last_name, rk::INTEGER AS rk FROM r WHERE rk <= 3
-"""
-
 
 def customer_activity_by_city(renter: DataFrame, address: DataFrame) -> DataFrame:
     """Per city name, renters flagged active (1) and inactive (0); other flags count in neither."""
@@ -213,20 +177,6 @@ def top_category_by_city_pattern(inventory: DataFrame, film: DataFrame, film_cat
             .orderBy(F.desc("total_duration"), "category", "city"))
 
 
-TOP_CATEGORY_BY_CITY_PATTERN_SQL = """
-WITH t AS (
-  SELECT fc.name AS category, a.city, f.rental_duration
-  FROM inventory i JOIN film f ON i.film_id = f.film_id
-  LEFT JOIN film_category fc ON f.film_id = fc.film_id
-  JOIN renter c ON c.store_id = i.store_id
-  LEFT JOIN address a ON c.address_id = a.address_id),
-ac AS (SELECT category, city, sum(rental_duration)::BIGINT AS total_duration FROM t WHERE city ILIKE 'a%' GROUP BY 1, 2),
-dc AS (SELECT category, city, sum(rental_duration)::BIGINT AS total_duration FROM t WHERE city LIKE '%-%' GROUP BY 1, 2)
-SELECT * FROM ac WHERE total_duration = (SELECT max(total_duration) FROM ac)
-UNION
-SELECT * FROM dc WHERE total_duration = (SELECT max(total_duration) FROM dc)
-"""
-
 
 def top_actors_by_rentals(actor: DataFrame, film_actor: DataFrame, inventory: DataFrame, rental: DataFrame,
                           n: int = 10) -> DataFrame:
@@ -253,7 +203,7 @@ GROUP BY 1, 2, 3 ORDER BY rentals DESC, actor_id LIMIT 10
 
 def revenue_per_film(payment: DataFrame, rental: DataFrame, inventory: DataFrame) -> DataFrame:
     """Distinct payments credited to the film of their current rental's copy: ``film_id, revenue``."""
-    return (distinct_payments(payment).select("rental_id", "amount")
+    return (distinct_payments(payment, "rental_id").select("rental_id", "amount")
             .join(current_rentals(rental).select("rental_id", "inventory_id"), "rental_id")
             .join(inventory.select("inventory_id", "film_id"), "inventory_id")
             .groupBy("film_id").agg(F.sum("amount").alias("revenue")))

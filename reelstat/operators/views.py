@@ -97,7 +97,7 @@ def sales_by_store(payment: DataFrame, rental: DataFrame, inventory: DataFrame,
 
     Sums per store first; the store's address and manager join the 12-row result.
     """
-    totals = (distinct_payments(payment).select("rental_id", "amount")
+    totals = (distinct_payments(payment, "rental_id").select("rental_id", "amount")
               .join(current_rentals(rental).select("rental_id", "inventory_id"), "rental_id")
               .join(inventory.select("inventory_id", "store_id"), "inventory_id")
               .groupBy("store_id").agg(F.sum("amount").cast("decimal(15,2)").alias("total_sales")))

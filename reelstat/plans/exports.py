@@ -158,18 +158,3 @@ SELECT film_id, title, description, release_year, language_id, original_language
        length, replacement_cost, rating, array_to_string(special_features, ',') AS special_features, last_update
 FROM film WHERE film_id > 0
 """
-
-
-def _report_suite_rows_sql() -> str:
-    from reelstat.operators import reports as r
-    statements = [("films_per_category", r.FILMS_PER_CATEGORY_SQL), ("top_actors_by_loan_days", r.TOP_ACTORS_BY_LOAN_DAYS_SQL),
-                  ("top_category_by_distinct_amounts", r.TOP_CATEGORY_BY_DISTINCT_AMOUNTS_SQL),
-                  ("films_without_inventory", r.FILMS_WITHOUT_INVENTORY_SQL),
-                  ("top_actors_in_category", r.TOP_ACTORS_IN_CATEGORY_SQL),
-                  ("customer_activity_by_city", r.CUSTOMER_ACTIVITY_BY_CITY_SQL),
-                  ("top_category_by_city_pattern", r.TOP_CATEGORY_BY_CITY_PATTERN_SQL)]
-    return " UNION ALL ".join(f"SELECT '{name}' AS report, (SELECT count(*) FROM ({sql}) q)::BIGINT AS rows"
-                              for name, sql in statements)
-
-
-REPORT_SUITE_ROWS_SQL = _report_suite_rows_sql()

@@ -1,6 +1,6 @@
 """Runnable jobs for the current-rental table, clean payment loads and the streaming jobs.
 
-Streaming jobs read the table's file as a file stream and run until all input
+Streaming jobs read the table's files as a file stream and run until all input
 is consumed; state, checkpoints and targets live below the shared checkpoint folder.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelstat import schema
 from reelstat.operators.history import distinct_payments
 from reelstat.session import scratch_path
-from reelstat.sources.tables import Tables
+from reelstat.sources.tables import Tables, stream_files
 from reelstat.streaming import rentals
 
 log = logging.getLogger(__name__)
@@ -53,20 +53,20 @@ def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
 
 def rental_current_stream_merge(spark: SparkSession, root: str) -> DataFrame:
     state, ckpt = _stream_dirs(spark, "rental-stream-merge")
-    return rentals.rental_current_stream_merge(spark, root, "rental.parquet", state, ckpt)
+    return rentals.rental_current_stream_merge(spark, *stream_files(spark, root, "rental"), state, ckpt)
 
 
 def open_rentals_stream_state(spark: SparkSession, root: str) -> DataFrame:
     state, ckpt = _stream_dirs(spark, "open-rentals-stream")
-    return rentals.open_rentals_stream_state(spark, root, "rental.parquet", Tables(spark, root)["inventory"], state, ckpt)
+    return rentals.open_rentals_stream_state(spark, *stream_files(spark, root, "rental"), Tables(spark, root)["inventory"], state, ckpt)
 
 
 def rental_stream_daily_counts(spark: SparkSession, root: str) -> DataFrame:
     state, ckpt = _stream_dirs(spark, "rental-daily-stream")
-    return rentals.rental_stream_daily_counts(spark, root, "rental.parquet", Tables(spark, root)["inventory"], state,
+    return rentals.rental_stream_daily_counts(spark, *stream_files(spark, root, "rental"), Tables(spark, root)["inventory"], state,
                                               ckpt)
 
 
 def store_revenue_stream_hourly(spark: SparkSession, root: str) -> DataFrame:
     state, ckpt = _stream_dirs(spark, "store-revenue-stream")
-    return rentals.store_revenue_stream_hourly(spark, root, "payment.parquet", Tables(spark, root)["staff"], state, ckpt)
+    return rentals.store_revenue_stream_hourly(spark, *stream_files(spark, root, "payment"), Tables(spark, root)["staff"], state, ckpt)

@@ -14,6 +14,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def stream_files(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
+    """Folder and file-name pattern under which a table's files can be streamed, whether it is one file or a folder of many.
+
+    A missing or empty table raises an error.
+    """
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    files = spark.read.parquet(path).inputFiles()
+    single = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
+    return (root, f"{name}.parquet") if single else (path, "*")
+
+
 class Tables(Mapping):
     """Lazy mapping from table name to DataFrame over one folder; each table is bound once."""
 

@@ -17,7 +17,7 @@ from reelstat.sources.keyed import KeyedTable
 LATE_AFTER_DAYS = 7
 
 
-def file_stream(spark: SparkSession, table: str, source_dir: str, file_glob: str, max_files_per_trigger: int = 1):
+def file_stream(spark: SparkSession, table: str, source_dir: str, file_glob: str, max_files_per_trigger: int = 64):
     return (spark.readStream.schema(schema.struct_type(table)).option("maxFilesPerTrigger", max_files_per_trigger)
             .option("pathGlobFilter", file_glob).parquet(source_dir))
 

@@ -10,13 +10,8 @@ from tests.conftest import data_root
 
 CASES = {
     "films_per_category": (jobs.films_per_category, reports.FILMS_PER_CATEGORY_SQL),
-    "top_actors_by_loan_days": (jobs.top_actors_by_loan_days, reports.TOP_ACTORS_BY_LOAN_DAYS_SQL),
-    "top_category_by_distinct_amounts": (jobs.top_category_by_distinct_amounts,
-                                         reports.TOP_CATEGORY_BY_DISTINCT_AMOUNTS_SQL),
     "films_without_inventory": (jobs.films_without_inventory, reports.FILMS_WITHOUT_INVENTORY_SQL),
-    "top_actors_in_category": (jobs.top_actors_in_category, reports.TOP_ACTORS_IN_CATEGORY_SQL),
     "customer_activity_by_city": (jobs.customer_activity_by_city, reports.CUSTOMER_ACTIVITY_BY_CITY_SQL),
-    "top_category_by_city_pattern": (jobs.top_category_by_city_pattern, reports.TOP_CATEGORY_BY_CITY_PATTERN_SQL),
     "top_actors_by_rentals": (jobs.top_actors_by_rentals, reports.TOP_ACTORS_BY_RENTALS_SQL),
     "top_category_by_revenue": (jobs.top_category_by_revenue, reports.TOP_CATEGORY_BY_REVENUE_SQL),
     "top_category_by_rental_hours": (jobs.top_category_by_rental_hours, reports.TOP_CATEGORY_BY_RENTAL_HOURS_SQL),

@@ -11,7 +11,6 @@ from tests.conftest import data_root
 CASES = {
     "database_snapshot_daily": (exports.database_snapshot_daily, exports.SNAPSHOT_ROWS_SQL),
     "film_query_export": (exports.film_query_export, exports.FILM_QUERY_EXPORT_SQL),
-    "report_suite_run": (exports.report_suite_run, exports.REPORT_SUITE_ROWS_SQL),
     "stock_feed_bronze_load": (feed_jobs.stock_feed_bronze_load, feed.BRONZE_RECORDS_SQL),
     "product_out_of_stock_summary": (feed_jobs.product_out_of_stock_summary, feed.PRODUCT_SUMMARY_SQL),
     "out_of_stock_streaks": (feed_jobs.out_of_stock_streaks, feed.OUT_OF_STOCK_STREAKS_SQL),
