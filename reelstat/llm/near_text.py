@@ -16,7 +16,7 @@ from reelstat.session import scratch_path
 
 BANDS, BAND_ROWS = 24, 6
 """Two texts of similarity 0.8 share a band with a chance of 0.999."""
-SMALL_BUCKET = 8
+SMALL_BUCKET, HUB_TURNS = 8, 2
 
 
 def _saved(df: DataFrame, name: str) -> DataFrame:
@@ -93,36 +93,47 @@ def _similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     return joined.select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
 
 
-def _links(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Similar pairs among the members of each bucket, enough of them to connect all that belong together.
+def _classes(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Connect the members of each bucket that are similar; returns each linked ``node`` with its ``root``.
 
     In a small bucket all pairs are compared. In a larger one each member is
-    compared with a few pivots; those similar to none go on to the next pass,
-    which has twice as many pivots, until no member is left. A bucket of near
-    copies is done after one pass, with a number of pairs in proportion to its size.
+    compared with a pivot, and is done with the bucket once links connect the
+    two. The first pivots are drawn at random. The next are the members that
+    most pivots resembled, which in a family of edited copies is their
+    original. Members that remain are compared with each other, through twice
+    as many pivots each time, until none is left.
     """
-    found, rest, pivots = [], members, 1
-    while True:
-        sizes = rest.groupBy("bucket").agg(F.count("*").alias("size"))
-        sized = _saved(rest.join(sizes.where("size > 1"), "bucket"), "near-members")
-        small = sized.where(F.col("size") <= SMALL_BUCKET)
-        large = sized.where(F.col("size") > SMALL_BUCKET)
-        order = F.xxhash64("node", F.pmod("bucket", F.lit(4)), F.lit(pivots))
-        chosen = (large.groupBy("bucket", F.pmod(order, F.lit(pivots)).alias("lot")).agg(F.min_by("node", order).alias("pivot"))).drop("lot")
-        tried = large.join(chosen, "bucket").where("node <> pivot")
-        pairs = (small.alias("x").join(small.alias("y"), "bucket").where("x.node < y.node").select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-                 .union(tried.select(F.least("node", "pivot"), F.greatest("node", "pivot"))).distinct())
-        found.append(_saved(_similar(pairs, sets, threshold), "near-links"))
-        if large.isEmpty():
-            break
-        linked = found[-1].union(found[-1].select("b", "a")).toDF("node", "pivot")
-        settled = tried.join(linked, ["node", "pivot"], "left_semi").select("bucket", "node").union(chosen.select("bucket", "pivot")).distinct()
-        rest = large.select("bucket", "node").join(settled, ["bucket", "node"], "left_anti")
-        pivots *= 2
-    links = found[0]
-    for more in found[1:]:
-        links = links.union(more)
-    return links
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"))
+    sized = _saved(members.join(sizes, "bucket"), "near-members")
+    small, large = sized.where(F.col("size") <= SMALL_BUCKET), sized.where(F.col("size") > SMALL_BUCKET).drop("size")
+    pairs = small.alias("x").join(small.alias("y"), "bucket").where("x.node < y.node").select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+    links = _saved(_similar(pairs.distinct(), sets, threshold), "near-links")
+    rest, turn, roots = large, 0, components(links)
+    while not rest.isEmpty():
+        order = F.xxhash64("node", F.pmod("bucket", F.lit(4)), F.lit(turn))
+        if turn == 0:
+            pivots = large.groupBy("bucket").agg(F.min_by("node", order).alias("pivot"))
+        elif turn <= HUB_TURNS:
+            resembled = links.groupBy(F.col("a").alias("node")).agg(F.count("*").alias("n"))
+            pivots = large.join(resembled, "node", "left").groupBy("bucket").agg(F.max_by("node", F.struct(F.coalesce("n", F.lit(0)), order)).alias("pivot"))
+        else:
+            lots = 1 << (turn - HUB_TURNS)
+            pivots = rest.groupBy("bucket", F.pmod(order, F.lit(lots))).agg(F.min_by("node", order).alias("pivot")).select("bucket", "pivot")
+        pivots = _saved(pivots, "near-pivots")
+        apart = _rooted(_rooted(rest.join(pivots, "bucket"), roots, "node"), roots, "pivot").where("node_root <> pivot_root")
+        found = _similar(apart.select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct(), sets, threshold)
+        links = _saved(links.union(found), "near-links")
+        roots = components(links)
+        joined = _rooted(pivots, roots, "pivot").select("bucket", F.col("pivot_root").alias("node_root"))
+        rest = _saved(_rooted(rest, roots, "node").join(joined, ["bucket", "node_root"], "left_anti").select("bucket", "node"), "near-rest")
+        turn += 1
+    return roots
+
+
+def _rooted(df: DataFrame, roots: DataFrame, column: str) -> DataFrame:
+    """Add ``<column>_root``: the component of a node, or the node itself if it has no links."""
+    named = roots.select(F.col("node").alias(column), F.col("root").alias(f"{column}_root"))
+    return df.join(named, column, "left").withColumn(f"{column}_root", F.coalesce(f"{column}_root", column))
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -146,7 +157,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     first = F.min(F.struct("doc_id", "text_key")).alias("first")
     wanted = (prints.join(members.select("node").distinct(), "node", "left_semi").groupBy("node").agg(first).select("node", "first.*"))
     sets = _saved(_shingle_sets(docs, wanted).dropDuplicates(["node"]), "near-sets")
-    classes = components(_links(members, sets, threshold))
+    classes = _classes(members, sets, threshold)
 
     rooted = (prints.groupBy("node").agg(first).join(classes, "node", "left")
               .select("node", "first", F.coalesce("root", "node").alias("root")))
