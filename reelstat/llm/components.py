@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstat.session import cut_lineage
+from reelstat.session import scratch_path
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write a table to the shared scratch folder and read it back, so nothing upstream is computed again."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _fingerprint(links: DataFrame) -> tuple:
@@ -22,11 +29,11 @@ def components(links: DataFrame) -> DataFrame:
     and the number of steps grows with the logarithm of the longest chain.
     """
     a, b = (F.col(name) for name in links.columns[:2])
-    links = cut_lineage(links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).where("high > low").distinct())
+    links = saved(links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).where("high > low").distinct(), "links")
     before = None
     while (now := _fingerprint(links)) != before:
         before = now
-        links = cut_lineage(_to_smaller(_to_larger(links)))
+        links = saved(_to_smaller(_to_larger(links)), "links")
     return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 

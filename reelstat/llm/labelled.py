@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from math import log
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,22 +26,25 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 0, F.lit(True))
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, max_chars: int) -> Labelled:
-    """Up to ``rows`` labelled texts of at most ``max_chars`` characters, half of them of each label where there are enough.
+def fit(docs: DataFrame, labels: DataFrame, label: str, rows: int, max_chars: int, train: Callable[[Labelled], object]) -> object:
+    """Train on up to ``rows`` labelled texts of at most ``max_chars`` characters, half of them of each label where there are enough.
 
     Rows are taken in the order of a hash of their id, so the sample is spread
     over the whole table and the same on every run. Rows held out, unlabelled
-    or without a text are left out. ``rows * max_chars`` bounds what the driver
-    receives.
+    or without a text are left out. One task receives the sample, which
+    ``rows * max_chars`` bounds, and returns the trained model.
     """
-    from math import log
-
     usable = labels.where(~held_out() & F.col(label).isin(0, 1)).select("doc_id", F.col(label).cast("int").alias("label"))
     totals = {r["label"]: r["count"] for r in usable.groupBy("label").count().collect()}
     chosen = [usable.where(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows // 2) for value in (0, 1)]
     texts = (docs.where(F.length("text") <= max_chars).select("doc_id", "text")
-             .join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").limit(rows))
-    found = sorted((r["doc_id"], r["text"], r["label"]) for r in texts.collect())
-    ones = sum(r[2] for r in found)
-    shift = log((totals.get(1, 0) + 1) / (totals.get(0, 0) + 1)) - log((ones + 1) / (len(found) - ones + 1))
-    return Labelled([r[1] for r in found], [r[2] for r in found], shift)
+             .join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").select("doc_id", "text", "label").limit(rows))
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = sorted(row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        ones = sum(row[2] for row in found)
+        shift = log((totals.get(1, 0) + 1) / (totals.get(0, 0) + 1)) - log((ones + 1) / (len(found) - ones + 1))
+        model = train(Labelled([row[1] for row in found], [row[2] for row in found], shift))
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], names=["model"])
+
+    return pickle.loads(texts.coalesce(1).mapInArrow(learn, "model binary").first()["model"])

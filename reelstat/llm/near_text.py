@@ -9,22 +9,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstat.llm.components import components
+from reelstat.llm.components import components, saved
 from reelstat.llm.dart_minhash import band_keys, multiset, shingles, signatures, weighted_elements
 from reelstat.llm.words import groups, mix, powers, word_hashes
-from reelstat.session import scratch_path
 
 BANDS, BAND_ROWS = 24, 6
 """Two texts of similarity 0.8 share a band with a chance of 0.999."""
 SMALL_BUCKET, HUB_TURNS = 8, 2
 
 
-def _saved(df: DataFrame, name: str) -> DataFrame:
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _word_sequence_keys(words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """One hash per text that is equal for texts of the same words in the same order."""
     counts = np.diff(offsets)
@@ -100,14 +93,14 @@ def _classes(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame
     compared with a pivot, and is done with the bucket once links connect the
     two. The first pivots are drawn at random. The next are the members that
     most pivots resembled, which in a family of edited copies is their
-    original. Members that remain are compared with each other, through twice
-    as many pivots each time, until none is left.
+    original. Members that remain are compared with each other, through eight
+    times as many pivots each time, until none is left.
     """
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size"))
-    sized = _saved(members.join(sizes, "bucket"), "near-members")
+    sized = saved(members.join(sizes, "bucket"), "near-members")
     small, large = sized.where(F.col("size") <= SMALL_BUCKET), sized.where(F.col("size") > SMALL_BUCKET).drop("size")
     pairs = small.alias("x").join(small.alias("y"), "bucket").where("x.node < y.node").select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-    links = _saved(_similar(pairs.distinct(), sets, threshold), "near-links")
+    links = saved(_similar(pairs.distinct(), sets, threshold), "near-links")
     rest, turn, roots = large, 0, components(links)
     while not rest.isEmpty():
         order = F.xxhash64("node", F.pmod("bucket", F.lit(4)), F.lit(turn))
@@ -117,15 +110,15 @@ def _classes(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame
             resembled = links.groupBy(F.col("a").alias("node")).agg(F.count("*").alias("n"))
             pivots = large.join(resembled, "node", "left").groupBy("bucket").agg(F.max_by("node", F.struct(F.coalesce("n", F.lit(0)), order)).alias("pivot"))
         else:
-            lots = 1 << (turn - HUB_TURNS)
+            lots = 8 ** (turn - HUB_TURNS)
             pivots = rest.groupBy("bucket", F.pmod(order, F.lit(lots))).agg(F.min_by("node", order).alias("pivot")).select("bucket", "pivot")
-        pivots = _saved(pivots, "near-pivots")
+        pivots = saved(pivots, "near-pivots")
         apart = _rooted(_rooted(rest.join(pivots, "bucket"), roots, "node"), roots, "pivot").where("node_root <> pivot_root")
         found = _similar(apart.select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct(), sets, threshold)
-        links = _saved(links.union(found), "near-links")
+        links = saved(links.union(found), "near-links")
         roots = components(links)
         joined = _rooted(pivots, roots, "pivot").select("bucket", F.col("pivot_root").alias("node_root"))
-        rest = _saved(_rooted(rest, roots, "node").join(joined, ["bucket", "node_root"], "left_anti").select("bucket", "node"), "near-rest")
+        rest = saved(_rooted(rest, roots, "node").join(joined, ["bucket", "node_root"], "left_anti").select("bucket", "node"), "near-rest")
         turn += 1
     return roots
 
@@ -150,19 +143,19 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     included, are copies only if equal. Rows that repeat both id and text are
     one document and are kept or dropped together.
     """
-    prints = _saved(fingerprints(docs), "near-prints")
+    prints = saved(fingerprints(docs), "near-prints")
     bands = prints.select("node", F.explode("bands").alias("bucket"))
     shared = bands.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("bucket")
-    members = _saved(bands.join(shared, "bucket").select("bucket", "node").distinct(), "near-buckets")
+    members = saved(bands.join(shared, "bucket").select("bucket", "node").distinct(), "near-buckets")
     first = F.min(F.struct("doc_id", "text_key")).alias("first")
     wanted = (prints.join(members.select("node").distinct(), "node", "left_semi").groupBy("node").agg(first).select("node", "first.*"))
-    sets = _saved(_shingle_sets(docs, wanted).dropDuplicates(["node"]), "near-sets")
+    sets = saved(_shingle_sets(docs, wanted).dropDuplicates(["node"]), "near-sets")
     classes = _classes(members, sets, threshold)
 
     rooted = (prints.groupBy("node").agg(first).join(classes, "node", "left")
               .select("node", "first", F.coalesce("root", "node").alias("root")))
     heads = rooted.groupBy("root").agg(F.min("first").alias("head"))
-    placed = _saved(rooted.join(heads, "root").select("node", F.col("head.doc_id").alias("class_id"), F.col("head.text_key").alias("head_text")), "near-classes")
+    placed = saved(rooted.join(heads, "root").select("node", F.col("head.doc_id").alias("class_id"), F.col("head.text_key").alias("head_text")), "near-classes")
     kept = F.col("doc_id").eqNullSafe(F.col("class_id")) & (F.col("text_key") == F.col("head_text"))
     classed = prints.join(placed, "node").select("doc_id", "text_key", "class_id", kept.alias("kept"))
     return (classed.unionByName(docs.where("text IS NULL").select(F.col("doc_id").cast("long").alias("doc_id"), F.lit(True).alias("kept")), allowMissingColumns=True)

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstat.llm.labelled import Labelled, held_out, training_sample
+from reelstat.llm.labelled import Labelled, fit, held_out
 from reelstat.llm.words import groups, pieces
 
 BITS, SIZE = 18, 8
@@ -126,7 +126,7 @@ def quality(model: tuple[np.ndarray, float], text: str = "text") -> Column:
 
 def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = 6000, max_chars: int = 20_000) -> tuple[np.ndarray, float]:
     """Train on a sample of at most ``rows`` labelled texts of at most ``max_chars`` characters (``labels.quality``)."""
-    return train(training_sample(docs, labels, "quality", rows, max_chars))
+    return fit(docs, labels, "quality", rows, max_chars, train)
 
 
 def score_quality(docs: DataFrame, model: tuple[np.ndarray, float], keep_from: float = 0.3) -> DataFrame:
