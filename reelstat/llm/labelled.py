@@ -47,4 +47,5 @@ def fit(docs: DataFrame, labels: DataFrame, label: str, rows: int, max_chars: in
         model = train(Labelled([row[1] for row in found], [row[2] for row in found], shift))
         yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], names=["model"])
 
-    return pickle.loads(texts.coalesce(1).mapInArrow(learn, "model binary").first()["model"])
+    learned = texts.coalesce(1).mapInArrow(learn, "model binary").first()
+    return pickle.loads(learned["model"]) if learned else train(Labelled([], [], 0.0))

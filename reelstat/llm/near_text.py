@@ -114,9 +114,10 @@ def _classes(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame
             pivots = rest.groupBy("bucket", F.pmod(order, F.lit(lots))).agg(F.min_by("node", order).alias("pivot")).select("bucket", "pivot")
         pivots = saved(pivots, "near-pivots")
         apart = _rooted(_rooted(rest.join(pivots, "bucket"), roots, "node"), roots, "pivot").where("node_root <> pivot_root")
-        found = _similar(apart.select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct(), sets, threshold)
-        links = saved(links.union(found), "near-links")
-        roots = components(links)
+        found = saved(_similar(apart.select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct(), sets, threshold), "near-links")
+        if not found.isEmpty():
+            links = saved(links.union(found), "near-links")
+            roots = components(links)
         joined = _rooted(pivots, roots, "pivot").select("bucket", F.col("pivot_root").alias("node_root"))
         rest = saved(_rooted(rest, roots, "node").join(joined, ["bucket", "node_root"], "left_anti").select("bucket", "node"), "near-rest")
         turn += 1
@@ -166,5 +167,5 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The documents without all but one of each class of near copies; rows that repeat id and text become one."""
     dropped = near_duplicates(docs, threshold).where("kept").select("doc_id", "text_key").distinct()
     kept = dropped.select(F.col("doc_id").alias("_kept_id"), F.col("text_key").alias("_kept_text"))
-    match = F.col("doc_id").cast("long").eqNullSafe(F.col("_kept_id")) & F.xxhash64("text").eqNullSafe(F.col("_kept_text"))
+    match = F.col("doc_id").cast("long").eqNullSafe(F.col("_kept_id")) & F.when(F.col("text").isNotNull(), F.xxhash64("text")).eqNullSafe(F.col("_kept_text"))
     return docs.join(kept, match, "left_semi")
