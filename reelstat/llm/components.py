@@ -15,8 +15,10 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _fingerprint(links: DataFrame) -> tuple:
-    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first())
+def _settled(links: DataFrame) -> bool:
+    """Whether every node links to one smaller node at most, which itself links to none."""
+    ends = links.select(F.col("high").alias("node"), F.lit(1).alias("below"), F.lit(0).alias("above")).union(links.select("low", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("below").alias("below"), F.max("above").alias("above")).where("below + above > 1 AND below > 0").count() == 0
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -30,9 +32,7 @@ def components(links: DataFrame) -> DataFrame:
     """
     a, b = (F.col(name) for name in links.columns[:2])
     links = saved(links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).where("high > low").distinct(), "links")
-    before = None
-    while (now := _fingerprint(links)) != before:
-        before = now
+    while not _settled(links):
         links = saved(_to_smaller(_to_larger(links)), "links")
     return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
 

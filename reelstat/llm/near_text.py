@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstat.llm.components import components, saved
@@ -15,7 +15,7 @@ from reelstat.llm.words import groups, mix, powers, word_hashes
 
 BANDS, BAND_ROWS = 24, 6
 """Two texts of similarity 0.8 share a band with a chance of 0.999."""
-SMALL_BUCKET, HUB_TURNS = 8, 2
+SMALL_BUCKET, SMALL_REST = 8, 256
 
 
 def _word_sequence_keys(words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -81,8 +81,9 @@ def _similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
                 keep.append(shared >= threshold * (len(x) + len(y) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    joined = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
-              .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b"))
+    # Many pairs may share a pivot, b. Its split join goes first, so comparing runs in the even partitions of the second.
+    joined = (pairs.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b")
+              .join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a"))
     return joined.select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
 
 
@@ -93,37 +94,47 @@ def _classes(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame
     compared with a pivot, and is done with the bucket once links connect the
     two. The first pivots are drawn at random. The next are the members that
     most pivots resembled, which in a family of edited copies is their
-    original. Members that remain are compared with each other, through eight
-    times as many pivots each time, until none is left.
+    original. The few members that remain in a bucket are all compared with
+    each other; many are first thinned out by eight times as many pivots each
+    time.
     """
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size"))
     sized = saved(members.join(sizes, "bucket"), "near-members")
     small, large = sized.where(F.col("size") <= SMALL_BUCKET), sized.where(F.col("size") > SMALL_BUCKET).drop("size")
-    pairs = small.alias("x").join(small.alias("y"), "bucket").where("x.node < y.node").select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+
+    def order(turn: int) -> Column:
+        return F.xxhash64("node", F.pmod("bucket", F.lit(4)), F.lit(turn))
+
+    pivots = saved(large.groupBy("bucket").agg(F.min_by("node", order(0)).alias("pivot")), "near-pivots")
+    pairs = (small.alias("x").join(small.alias("y"), "bucket").where("x.node < y.node").select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+             .union(large.join(pivots, "bucket").where("node <> pivot").select("node", "pivot")))
     links = saved(_similar(pairs.distinct(), sets, threshold), "near-links")
-    rest, turn, roots = large, 0, components(links)
+    roots = components(links)
+    rest, turn = _unlinked(large, pivots, roots), 1
     while not rest.isEmpty():
-        order = F.xxhash64("node", F.pmod("bucket", F.lit(4)), F.lit(turn))
-        if turn == 0:
-            pivots = large.groupBy("bucket").agg(F.min_by("node", order).alias("pivot"))
-        elif turn <= HUB_TURNS:
+        if turn == 1:
             resembled = links.groupBy(F.col("a").alias("node")).agg(F.count("*").alias("n"))
-            pivots = large.join(resembled, "node", "left").groupBy("bucket").agg(F.max_by("node", F.struct(F.coalesce("n", F.lit(0)), order)).alias("pivot"))
+            open_buckets = large.join(rest.select("bucket").distinct(), "bucket", "left_semi")
+            pivots = open_buckets.join(resembled, "node", "left").groupBy("bucket").agg(F.max_by("node", F.struct(F.coalesce("n", F.lit(0)), order(turn))).alias("pivot"), F.lit(False).alias("all"))
         else:
-            lots = 8 ** (turn - HUB_TURNS)
-            pivots = rest.groupBy("bucket", F.pmod(order, F.lit(lots))).agg(F.min_by("node", order).alias("pivot")).select("bucket", "pivot")
+            counted = rest.join(rest.groupBy("bucket").agg((F.count("*") <= SMALL_REST).alias("all")), "bucket")
+            lot = F.when(F.col("all"), F.col("node")).otherwise(F.pmod(order(turn), F.lit(8 ** (turn - 1))))
+            pivots = counted.groupBy("bucket", "all", lot).agg(F.min_by("node", order(turn)).alias("pivot")).select("bucket", "pivot", "all")
         pivots = saved(pivots, "near-pivots")
-        apart = _rooted(_rooted(rest.join(pivots, "bucket"), roots, "node"), roots, "pivot").where("node_root <> pivot_root")
+        apart = _rooted(_rooted(rest.join(pivots, "bucket").where("node < pivot OR NOT all"), roots, "node"), roots, "pivot").where("node_root <> pivot_root")
         found = saved(_similar(apart.select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct(), sets, threshold), "near-links")
         if not found.isEmpty():
-            links = saved(links.union(found), "near-links")
-            roots = components(links)
-        joined = _rooted(pivots, roots, "pivot").select("bucket", F.col("pivot_root").alias("node_root"))
-        rest = saved(_rooted(rest, roots, "node").join(joined, ["bucket", "node_root"], "left_anti").select("bucket", "node"), "near-rest")
-        turn += 1
+            links, roots = links.union(found), components(roots.union(found))
+        rest, turn = _unlinked(rest, pivots, roots), turn + 1
     return roots
 
 
+def _unlinked(members: DataFrame, pivots: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of each bucket that no chain of links connects with one of its pivots."""
+    joined = _rooted(pivots, roots, "pivot").select("bucket", F.col("pivot_root").alias("node_root"))
+    return saved(_rooted(members, roots, "node").join(joined, ["bucket", "node_root"], "left_anti").select("bucket", "node"), "near-rest")
+
+
 def _rooted(df: DataFrame, roots: DataFrame, column: str) -> DataFrame:
     """Add ``<column>_root``: the component of a node, or the node itself if it has no links."""
     named = roots.select(F.col("node").alias(column), F.col("root").alias(f"{column}_root"))
