@@ -243,9 +243,9 @@ def concurrent_rentals_peak(rental: DataFrame, inventory: DataFrame, as_of=DEFAU
              .where(F.col("end") > F.col("start")))
     level = with_running_total(_loan_events(loans, "store_id"), ["store_id"], ["t"], "delta", "out",
                                bucket=F.to_date("t"))
-    best = level.groupBy("store_id").agg(F.max("out").alias("peak"))
-    return (level.join(best, "store_id").where(F.col("out") == F.col("peak"))
-            .groupBy("store_id").agg(F.first("peak").cast("bigint").alias("peak"), F.min("t").alias("peak_at")))
+    highest = F.max(F.struct("out", (-F.unix_micros("t")).alias("earlier"), "t")).alias("top")
+    return (level.groupBy("store_id").agg(highest)
+            .select("store_id", F.col("top.out").cast("bigint").alias("peak"), F.col("top.t").alias("peak_at")))
 
 
 CONCURRENT_RENTALS_PEAK_SQL = """

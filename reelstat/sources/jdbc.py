@@ -8,7 +8,6 @@ range. Filters and column choices given as a query run at the source.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def key_range_predicates(column: str, lower: int, upper: int, slices: int) -> list[str]:
@@ -53,13 +52,5 @@ def list_tables(spark: SparkSession, url: str, catalog_query: str, properties: d
 
 
 def read_in_slices(df: DataFrame, column: str, slices: int) -> DataFrame:
-    """Any table read as ``slices`` key-range filtered scans, unioned; the rows do not depend on ``slices``."""
-    bounds = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
-    if bounds["lo"] is None:
-        return df
-    preds = key_range_predicates(column, int(bounds["lo"]), int(bounds["hi"]) + 1, slices)
-    parts = [df.where(F.expr(p)) for p in preds]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Any table in ``slices`` key ranges of a column of any type, from one scan; the rows do not depend on ``slices``."""
+    return df.repartitionByRange(slices, column)
