@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstat.llm.components import components, saved
@@ -15,7 +15,7 @@ from reelstat.llm.words import groups, mix, powers, word_hashes
 
 BANDS, BAND_ROWS = 24, 6
 """Two texts of similarity 0.8 share a band with a chance of 0.999."""
-SMALL_BUCKET, SMALL_REST = 8, 256
+SMALL_BUCKET, BLOCK_BYTES = 8, 1 << 20
 
 
 def _word_sequence_keys(words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -91,48 +91,70 @@ def _classes(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame
     """Connect the members of each bucket that are similar; returns each linked ``node`` with its ``root``.
 
     In a small bucket all pairs are compared. In a larger one each member is
-    compared with a pivot, and is done with the bucket once links connect the
-    two. The first pivots are drawn at random. The next are the members that
-    most pivots resembled, which in a family of edited copies is their
-    original. The few members that remain in a bucket are all compared with
-    each other; many are first thinned out by eight times as many pivots each
-    time.
+    compared with a pivot drawn at random, then with the bucket's centre: the
+    member that most pivots resembled, which in a family of edited copies is
+    their original. Members that no chain of links connects with the centre
+    are compared with the whole bucket, block by block.
     """
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size"))
     sized = saved(members.join(sizes, "bucket"), "near-members")
     small, large = sized.where(F.col("size") <= SMALL_BUCKET), sized.where(F.col("size") > SMALL_BUCKET).drop("size")
 
-    def order(turn: int) -> Column:
-        return F.xxhash64("node", F.pmod("bucket", F.lit(4)), F.lit(turn))
-
-    pivots = saved(large.groupBy("bucket").agg(F.min_by("node", order(0)).alias("pivot")), "near-pivots")
+    order = F.xxhash64("node", F.pmod("bucket", F.lit(4)))
+    drawn = large.groupBy("bucket").agg(F.min_by("node", order).alias("pivot"))
     pairs = (small.alias("x").join(small.alias("y"), "bucket").where("x.node < y.node").select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-             .union(large.join(pivots, "bucket").where("node <> pivot").select("node", "pivot")))
+             .union(large.join(drawn, "bucket").where("node <> pivot").select("node", "pivot")))
     links = saved(_similar(pairs.distinct(), sets, threshold), "near-links")
-    roots = components(links)
-    rest, turn = _unlinked(large, pivots, roots), 1
-    while not rest.isEmpty():
-        if turn == 1:
-            resembled = links.groupBy(F.col("a").alias("node")).agg(F.count("*").alias("n"))
-            open_buckets = large.join(rest.select("bucket").distinct(), "bucket", "left_semi")
-            pivots = open_buckets.join(resembled, "node", "left").groupBy("bucket").agg(F.max_by("node", F.struct(F.coalesce("n", F.lit(0)), order(turn))).alias("pivot"), F.lit(False).alias("all"))
-        else:
-            counted = rest.join(rest.groupBy("bucket").agg((F.count("*") <= SMALL_REST).alias("all")), "bucket")
-            lot = F.when(F.col("all"), F.col("node")).otherwise(F.pmod(order(turn), F.lit(8 ** (turn - 1))))
-            pivots = counted.groupBy("bucket", "all", lot).agg(F.min_by("node", order(turn)).alias("pivot")).select("bucket", "pivot", "all")
-        pivots = saved(pivots, "near-pivots")
-        apart = _rooted(_rooted(rest.join(pivots, "bucket").where("node < pivot OR NOT all"), roots, "node"), roots, "pivot").where("node_root <> pivot_root")
-        found = saved(_similar(apart.select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct(), sets, threshold), "near-links")
-        if not found.isEmpty():
-            links, roots = links.union(found), components(roots.union(found))
-        rest, turn = _unlinked(rest, pivots, roots), turn + 1
-    return roots
-
-
-def _unlinked(members: DataFrame, pivots: DataFrame, roots: DataFrame) -> DataFrame:
-    """The members of each bucket that no chain of links connects with one of its pivots."""
-    joined = _rooted(pivots, roots, "pivot").select("bucket", F.col("pivot_root").alias("node_root"))
-    return saved(_rooted(members, roots, "node").join(joined, ["bucket", "node_root"], "left_anti").select("bucket", "node"), "near-rest")
+
+    resembled = links.groupBy(F.col("a").alias("node")).agg(F.count("*").alias("n"))
+    centres = saved(large.join(resembled, "node", "left").groupBy("bucket")
+                    .agg(F.max_by("node", F.struct(F.coalesce("n", F.lit(0)), F.xxhash64("node"))).alias("pivot")), "near-centres")
+    central = large.join(centres, "bucket").where("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
+    roots = components(links.union(_similar(central, sets, threshold)))
+
+    found = saved(_ties_of_rest(large.join(centres, "bucket"), roots, sets, threshold), "near-ties")
+    return roots if found.isEmpty() else components(roots.union(found))
+
+
+def _ties_of_rest(members: DataFrame, roots: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of roots to connect, found by comparing each member not connected with its bucket's ``pivot`` with all others.
+
+    Both sides are dealt into blocks of about ``BLOCK_BYTES``, so one task
+    holds two blocks at a time however large the bucket is.
+    """
+    placed = _rooted(_rooted(members, roots, "node"), roots, "pivot").withColumn("apart", F.col("node_root") != F.col("pivot_root"))
+    placed = saved(placed.join(sets.select("node", F.length("shingles").alias("bytes")), "node").select("bucket", "node", "node_root", "apart", "bytes"), "near-placed")
+    blocks = (placed.groupBy("bucket").agg(F.sum("bytes").alias("all"), F.sum(F.when(F.col("apart"), F.col("bytes"))).alias("rest")).where("rest > 0")
+              .select("bucket", *(F.ceil(F.col(side) / BLOCK_BYTES).alias(side) for side in ("all", "rest"))))
+    open_buckets = placed.join(blocks, "bucket")
+
+    def dealt(rows: DataFrame, side: str, other: str, query: bool) -> DataFrame:
+        """Each row in its own block, once for every block of the other side."""
+        copies = F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1))
+        return (rows.select("bucket", "node", "node_root", F.lit(query).alias("query"), F.pmod(F.xxhash64("node"), F.col(side)).alias(f"{side}_block"), copies.alias(f"{other}_block")))
+
+    both = dealt(open_buckets.where("apart"), "rest", "all", True).unionByName(dealt(open_buckets, "all", "rest", False))
+
+    def ties(table: pa.Table) -> pa.Table:
+        query = table["query"].to_numpy()
+        names, root = np.unique(table["node_root"].to_numpy(), return_inverse=True)
+        sizes = np.array([len(v.as_buffer()) // 8 for v in table["shingles"]])
+        ids = np.unique(np.concatenate([np.frombuffer(v.as_buffer(), np.uint64) for v in table["shingles"]]), return_inverse=True)[1]
+        ends = np.cumsum(sizes)
+        others, other_sizes, other_ids = root[~query], sizes[~query], ids[np.repeat(~query, sizes)]
+        starts, marked, label = np.cumsum(other_sizes) - other_sizes, np.zeros(len(ids), np.int32), np.arange(len(names))
+        for i in np.flatnonzero(query):
+            own = ids[ends[i] - sizes[i]:ends[i]]
+            marked[own] = 1
+            shared = np.add.reduceat(marked[other_ids], starts)
+            marked[own] = 0
+            tied = np.unique(label[np.append(others[shared >= threshold * (sizes[i] + other_sizes - shared)], root[i])])
+            if len(tied) > 1:
+                label[np.isin(label, tied)] = tied[0]
+        moved = names != names[label]
+        return pa.table({"a": names[moved], "b": names[label][moved]})
+
+    return both.join(sets, "node").groupBy("bucket", "rest_block", "all_block").applyInArrow(ties, "a long, b long")
 
 
 def _rooted(df: DataFrame, roots: DataFrame, column: str) -> DataFrame:
