@@ -328,23 +328,11 @@ FROM f GROUP BY customer_id, v
 """
 
 
-def distinct_renters_per_film_approx(rental: DataFrame, inventory: DataFrame, exact_below: int = 64,
-                                     rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct renters per film (HyperLogLog++), exact for films whose estimate is small.
-
-    Small counts are where a relative error bound means little, so films whose
-    estimate is below ``exact_below`` are recounted exactly from distinct
-    (film, customer) pairs of those films only.
-    """
-    pairs = (current_rentals(rental).select("inventory_id", "customer_id")
-             .join(inventory.select("inventory_id", "film_id"), "inventory_id")
-             .select("film_id", "customer_id"))
-    estimate = pairs.groupBy("film_id").agg(F.approx_count_distinct("customer_id", rsd).alias("est"))
-    small = estimate.where(F.col("est") < exact_below).select("film_id")
-    exact = (pairs.join(small, "film_id", "left_semi").distinct()
-             .groupBy("film_id").agg(F.count(F.lit(1)).alias("exact")))
-    return (estimate.join(exact, "film_id", "left")
-            .select("film_id", F.coalesce("exact", "est").cast("bigint").alias("renters")))
+def distinct_renters_per_film_approx(rental: DataFrame, inventory: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """Estimated distinct renters per film, from one sketch each: exact for small counts, within about 1% for large ones."""
+    return (current_rentals(rental).select("inventory_id", "customer_id")
+            .join(inventory.select("inventory_id", "film_id"), "inventory_id")
+            .groupBy("film_id").agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", log_buckets)).alias("renters")))
 
 
 def rental_hours_quantiles_approx(rental: DataFrame, inventory: DataFrame, film_category: DataFrame,

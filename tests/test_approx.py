@@ -20,7 +20,7 @@ WHERE r.return_date >= r.rental_date
 """
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
 def test_distinct_renters_within_bounds(spark, scale):
     root = data_root(scale)
     exact = dict(duck(root).execute(EXACT_RENTERS).fetchall())
