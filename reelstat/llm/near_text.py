@@ -200,5 +200,6 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The documents without all but one of each class of near copies; rows that repeat id and text become one."""
     dropped = near_duplicates(docs, threshold).where("kept").select("doc_id", "text_key").distinct()
     kept = dropped.select(F.col("doc_id").alias("_kept_id"), F.col("text_key").alias("_kept_text"))
-    match = F.col("doc_id").cast("long").eqNullSafe(F.col("_kept_id")) & F.when(F.col("text").isNotNull(), F.xxhash64("text")).eqNullSafe(F.col("_kept_text"))
-    return docs.join(kept, match, "left_semi")
+    text_key = F.when(F.col("text").isNotNull(), F.xxhash64("text"))
+    match = F.col("doc_id").cast("long").eqNullSafe(F.col("_kept_id")) & text_key.eqNullSafe(F.col("_kept_text"))
+    return docs.join(kept, match, "left_semi").withColumn("_text_key", text_key).dropDuplicates(["doc_id", "_text_key"]).drop("_text_key")
