@@ -127,6 +127,7 @@ def test_report_suite(spark, workdir):
     got = {r.report: r.rows for r in exports.report_suite_run(spark, data_root("sf0.001"), workdir).collect()}
     assert list(got) == [name for name, _ in exports.CODED_REPORTS]
     assert got["top_actors_by_loan_days"] <= 10 and got["top_category_by_distinct_amounts"] == 1
+    assert got == {name: job(spark, data_root("sf0.001")).count() for name, job in exports.CODED_REPORTS}
 
 
 def test_rewards_prune_month_partitions(spark, workdir):
