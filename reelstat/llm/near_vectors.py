@@ -10,26 +10,31 @@ from pyspark.sql import functions as F
 from reelstat.llm.components import components
 from reelstat.session import scratch_path
 
-ROTATIONS, BANDS_EACH, BAND_BITS = 8, 3, 21
-"""24 bands of 21 sign bits: vectors with a cosine of 0.98 share one with a chance of 0.999."""
+BANDS, BAND_BITS = 26, 21
+"""At most 26 bands of 21 sign bits: vectors with a cosine of 0.98 share one with a chance of 0.999."""
 TILE = 1000
 """Most vectors on either side of one comparison."""
 
 
+def bands_each(size: int) -> int:
+    """How many bands one rotation gives without using a bit twice, three at most."""
+    return min(3, max(1, size // BAND_BITS))
+
+
 def rotations(size: int, seed: int = 23) -> np.ndarray:
-    """Random orthogonal matrices, the same on every machine."""
+    """Random orthogonal matrices, the same on every machine; more of them for short vectors, which have fewer bits each."""
     rng = np.random.default_rng(seed)
-    return np.stack([np.linalg.qr(rng.normal(size=(size, size)))[0] for _ in range(ROTATIONS)]).astype(np.float32)
+    return np.stack([np.linalg.qr(rng.normal(size=(size, size)))[0] for _ in range(BANDS // bands_each(size))]).astype(np.float32)
 
 
 def band_keys(units: np.ndarray, turns: np.ndarray) -> np.ndarray:
     """One key per vector and band, made of consecutive sign bits of the rotated vector."""
-    keys = []
+    keys, each = [], bands_each(units.shape[1])
     for r, turn in enumerate(turns):
         bits = (units @ turn > 0).astype(np.int64)
-        for b in range(BANDS_EACH):
-            part = bits[:, b * BAND_BITS:(b + 1) * BAND_BITS] if bits.shape[1] >= BANDS_EACH * BAND_BITS else np.roll(bits, -b * 7, axis=1)[:, :BAND_BITS]
-            keys.append(part @ (1 << np.arange(part.shape[1], dtype=np.int64)) + ((r * BANDS_EACH + b) << BAND_BITS))
+        for b in range(each):
+            part = bits[:, b * BAND_BITS:(b + 1) * BAND_BITS]
+            keys.append(part @ (1 << np.arange(part.shape[1], dtype=np.int64)) + ((r * each + b) << BAND_BITS))
     return np.stack(keys, axis=1)
 
 

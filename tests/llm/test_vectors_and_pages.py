@@ -3,6 +3,7 @@
 import hashlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from reelstat.llm import metric_tree, near_vectors, warc
@@ -54,6 +55,18 @@ def test_vector_links_match_brute_force(spark):
     assert near_vectors.near_duplicate_vectors(table.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("size", [16, 21, 40, 50, 64])
+def test_close_vectors_share_a_band_at_any_length(size):
+    rng = np.random.default_rng(4)
+    first, across = rng.normal(size=(2, 40_000, size))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    across -= (across * first).sum(axis=1, keepdims=True) * first
+    second = 0.98 * first + np.sqrt(1 - 0.98 ** 2) * across / np.linalg.norm(across, axis=1, keepdims=True)
+    turns = near_vectors.rotations(size)
+    apart = (near_vectors.band_keys(first, turns) != near_vectors.band_keys(second, turns)).all(axis=1)
+    assert apart.mean() < 0.0015
+
+
 def test_archives_hold_each_payload_once(spark):
     """Pages made up for the test: copies, short pages, line breaks in a URL, an empty and a missing page."""
     html = ["a" * 200, "é" * 60, "a" * 200, "short", "short", "", None, "a" * 200, "line\r\n\r\nbreak" * 20]
