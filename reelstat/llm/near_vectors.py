@@ -42,7 +42,7 @@ def likely_pairs(left: np.ndarray, right: np.ndarray, turn: np.ndarray, threshol
     """Which pairs may reach ``threshold``, by the sign codes of ``right`` and the exact vectors of ``left``.
 
     A code's inner product with a vector, divided by the code's inner product
-    with its own vector (the stored correction), is an unbiased estimate. Its
+    with its own vector (the correction), is an unbiased estimate. Its
     error is at most ``certainty`` standard deviations, with near certainty.
     """
     size = left.shape[1]
