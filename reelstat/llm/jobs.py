@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.llm import bpe, metric_tree, mixing, near_text, near_vectors, quality, shards, token_files, toxicity, warc
+from reelstat.llm import (benchmark_leaks, bpe, filter_audit, metric_tree, mixing, near_text, near_vectors, quality, shards, token_files, toxicity,
+                          warc)
 from reelstat.session import scratch_path
 from reelstat.sources.tables import read_table
 
@@ -75,3 +76,17 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Archive every page as WARC, each payload once, and report the records read back from the archives."""
     packages = warc.write_packages(read_table(spark, root, "pages"), scratch_path(spark, "archives"))
     return warc.read_packages(packages).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def leaked_test_items(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document are copied from test items, and from which."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    found = benchmark_leaks.find_test_passages(docs, read_table(spark, root, "benchmark"))
+    hits = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
+    return found.select("doc_id", "n_words", hits.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What each of five text filters removes from each source, in every order of the filters."""
+    return filter_audit.audit_text_filters(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
