@@ -7,6 +7,7 @@ Parquet tables are immutable, so each job returns the new version of a table
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -82,6 +83,45 @@ def cascade_key_update(db: Mapping[str, DataFrame], mapping: DataFrame, parent:
     return new_tables, report
 
 
+def _reference_counts(db: Mapping[str, DataFrame], parent: str, references: list[tuple[str, str, str]], name: str) -> DataFrame | None:
+    """Rows per key of ``parent`` that refer to it; each table is reduced to one row per key before they are added up."""
+    counts = None
+    for child, column, to in references:
+        if to == parent:
+            part = db[child].groupBy(F.col(column).alias("old_key")).agg(F.count(F.lit(1)).alias(name))
+            counts = part if counts is None else counts.unionByName(part)
+    return counts.groupBy("old_key").agg(F.sum(name).alias(name)) if counts is not None else None
+
+
+def change_keys(db: Mapping[str, DataFrame], requests: Mapping[str, DataFrame], following=schema.FOLLOWING_REFERENCES,
+                blocking=schema.BLOCKING_REFERENCES) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Give rows new keys where no blocking reference uses the old one, and carry them to the references that follow.
+
+    ``requests`` holds, for each table to renumber, its distinct ``old_key`` with
+    a ``new_key``; the key is the table's first column. A key is changed in all
+    rows of its table and in all following rows, or nowhere. Returns every table
+    with a changeable column, and one row per request: ``table_name``,
+    ``old_key``, ``new_key``, ``following_rows``, ``blocking_rows``, ``applied``.
+    The decisions are written once, so the tables and the report agree.
+    """
+    decided = {}
+    for parent, asked in requests.items():
+        found = asked.select("old_key", "new_key")
+        for name, references in (("following_rows", following), ("blocking_rows", blocking)):
+            counts = _reference_counts(db, parent, references, name)
+            found = found.join(counts, "old_key", "left") if counts is not None else found.withColumn(name, F.lit(None).cast("bigint"))
+        decided[parent] = cut_lineage(found.na.fill(0, ["following_rows", "blocking_rows"]).withColumn("applied", F.col("blocking_rows") == 0))
+    changing = [(parent, db[parent].columns[0], parent) for parent in decided] + [r for r in following if r[2] in decided]
+    tables = {}
+    for table, column, parent in changing:
+        new = decided[parent].where("applied").select(F.col("old_key").alias(column), "new_key")
+        df = tables.get(table, db[table])
+        tables[table] = (df.join(new, column, "left").withColumn(column, F.coalesce("new_key", column)).select(*df.columns))
+    reports = [df.select(F.lit(parent).alias("table_name"), "old_key", "new_key", "following_rows", "blocking_rows", "applied")
+               for parent, df in decided.items()]
+    return tables, reduce(DataFrame.unionByName, reports)
+
+
 def restrict_delete(db: Mapping[str, DataFrame], requested: DataFrame, parent: str = "film", key: str = "film_id",
                     children: list[str] = schema.FILM_CHILDREN) -> tuple[DataFrame, DataFrame]:
     """Delete requested parent rows that nothing references; return (decisions, parent table after the delete)."""

@@ -6,7 +6,7 @@ import datetime as dt
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,7 +15,7 @@ from reelstat.plans import reports as report_jobs
 from reelstat.session import scratch_path
 from reelstat.sources import files
 from reelstat.sources.jdbc import read_in_slices
-from reelstat.sources.tables import Tables
+from reelstat.sources.tables import Tables, find_tables, read_table
 
 log = logging.getLogger(__name__)
 
@@ -48,6 +48,31 @@ def database_export_tab_text(spark: SparkSession, root: str, out_root: str | Non
     return export_all_tables(spark, Tables(spark, root), out_root or scratch_path(spark, "export-copy"), "copy")
 
 
+def export_and_describe(table: DataFrame, path: str) -> list[tuple[str, int, int, int]]:
+    """Write a table of any schema to ``path``, in place of its previous export, and count its rows and NULLs on the way.
+
+    Returns (column, position from 1, rows, NULLs) for each column.
+    """
+    places = [f"_{i}" for i in range(len(table.columns))]
+    counts = Observation()
+    counted = (table.toDF(*places)
+               .observe(counts, F.count(F.lit(1)).alias("rows"), *(F.count_if(F.col(c).isNull()).alias(c) for c in places))
+               .toDF(*table.columns))
+    counted.write.mode("overwrite").parquet(path)
+    return [(name, i + 1, counts.get["rows"], counts.get[place]) for i, (name, place) in enumerate(zip(table.columns, places, strict=True))]
+
+
+def database_catalog_export(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Export every table found at the source, each read once, and list all columns with their row and NULL counts.
+
+    No table is named in advance: one that was added since the last run is exported and listed too.
+    """
+    out_root = (out_root or scratch_path(spark, "database-export")).rstrip("/")
+    rows = [(name, *column) for name in find_tables(spark, root)
+            for column in export_and_describe(read_table(spark, root, name), f"{out_root}/{name}.parquet")]
+    return _counts(spark, rows, "table_name string, column_name string, position int, rows bigint, nulls bigint")
+
+
 def snapshot_tables(spark: SparkSession, tables, out_root: str, run_date: dt.date,
                     names: list[str] = schema.DATABASE_TABLES) -> DataFrame:
     """Each table written whole under ``snapshot_date=<run_date>``; a rerun replaces only that date."""

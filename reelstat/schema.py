@@ -55,6 +55,10 @@ COLUMNS: dict[str, list[tuple[str, T.DataType, bool]]] = {
         ("response_id", LONG, False), ("shop_id", LONG, False), ("request_date", T.DateType(), False),
         ("fetched_at", TS, False), ("http_status", INT, True), ("body", STR, True),
     ],
+    "feed_call": [
+        ("call_id", LONG, False), ("shop_id", LONG, False), ("request_date", T.DateType(), False), ("endpoint", STR, False),
+        ("auth_header", STR, True), ("answered_at", TS, False), ("http_status", INT, True), ("body", STR, True),
+    ],
 }
 
 # The tables of the rental database proper (the feed is a separate source).
@@ -106,6 +110,16 @@ FOREIGN_KEYS: list[tuple[str, str, str, str]] = [
 # Children of film whose film_id follows a key change (ON UPDATE CASCADE) and refuses deletes (ON DELETE RESTRICT).
 FILM_CHILDREN = ["film_actor", "film_category", "inventory"]
 
+# References that follow a changed key of their parent, and those that refuse the change while they use it.
+FOLLOWING_REFERENCES = [
+    ("inventory", "store_id", "store"), ("renter", "store_id", "store"), ("rental", "staff_id", "staff"),
+    ("rental", "customer_id", "renter"),
+]
+BLOCKING_REFERENCES = [
+    ("staff", "store_id", "store"), ("payment", "staff_id", "staff"), ("payment", "customer_id", "renter"),
+    ("payment", "rental_id", "rental"),
+]
+
 # The five film ratings, in declaration order.
 RATINGS = ["G", "PG", "PG-13", "R", "NC-17"]
 

@@ -14,6 +14,20 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any store that Spark can read."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
+def find_tables(spark: SparkSession, root: str) -> list[str]:
+    """Names of all tables that the folder holds now: its entries named ``<table>.parquet``, in order."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    entries = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    names = [entry.getPath().getName() for entry in entries]
+    return sorted(name.removesuffix(".parquet") for name in names if name.endswith(".parquet") and name[0] not in "._")
+
+
 def stream_files(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
     """Folder and file-name pattern under which a table's files can be streamed, whether it is one file or a folder of many.
 

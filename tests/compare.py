@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ["film", "actor", "film_actor", "film_category", "inventory", "address", "renter", "staff", "store",
-          "rental", "payment", "stock_feed"]
+          "rental", "payment", "stock_feed", "feed_call"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

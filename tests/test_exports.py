@@ -4,6 +4,7 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -153,3 +154,29 @@ def test_json_array_file_with_declared_schema(spark, workdir):
                             T.StructField("year", T.IntegerType())])
     rows = sorted(tuple(r) for r in files.read_json_records(spark, path, schema_, multi_line=True).collect())
     assert rows == [("A", "X", 2001), ("B", None, 1999), ("C", "Y", None), ("D", "Z", 20001)]
+
+
+def test_catalog_finds_new_tables_and_columns(spark, workdir):
+    source, target = f"{workdir}/source", f"{workdir}/export"
+    first = spark.createDataFrame([(1, None, []), (1, None, [None]), (2, "", None)], "`a.b` long, `Odd name` string, tags array<string>")
+    first.write.parquet(f"{source}/first.parquet")
+    expected = {("first", "a.b", 1, 3, 0), ("first", "Odd name", 2, 3, 2), ("first", "tags", 3, 3, 1)}
+    assert {tuple(r) for r in exports.database_catalog_export(spark, source, target).collect()} == expected
+    first.limit(0).withColumn("more", F.lit(1.5)).write.parquet(f"{source}/second.parquet")
+    first.where("`a.b` = 2").write.mode("overwrite").parquet(f"{source}/first.parquet")
+    rows = {tuple(r) for r in exports.database_catalog_export(spark, source, target).collect()}
+    assert rows == {("first", "a.b", 1, 1, 0), ("first", "Odd name", 2, 1, 0), ("first", "tags", 3, 1, 1), ("second", "a.b", 1, 0, 0),
+                    ("second", "Odd name", 2, 0, 0), ("second", "tags", 3, 0, 0), ("second", "more", 4, 0, 0)}
+    assert [tuple(r) for r in spark.read.parquet(f"{target}/first.parquet").collect()] == [(2, "", None)]
+
+
+def test_catalog_of_all_tables(spark, workdir):
+    root = data_root("odd")
+    rows = exports.database_catalog_export(spark, root, workdir).collect()
+    assert {r.table_name for r in rows} == {name.removesuffix(".parquet") for name in os.listdir(root) if name.endswith(".parquet")}
+    with duckdb.connect() as db:
+        for name in ("rental", "documents", "staff", "embeddings"):
+            held = db.sql(f"SELECT * FROM '{root}/{name}.parquet'")
+            counts = db.sql("SELECT count(*), " + ", ".join(f'count(*) - count("{c}")' for c in held.columns) + " FROM held").fetchone()
+            found = sorted((r.position, r.column_name, r.rows, r.nulls) for r in rows if r.table_name == name)
+            assert found == [(i + 1, c, counts[0], counts[i + 1]) for i, c in enumerate(held.columns)]

@@ -2,8 +2,13 @@
 
 import datetime as dt
 
+import pytest
+
 from reelstat.operators import feed
+from reelstat.plans import feed as feed_jobs
 from reelstat.sources import http_feed
+from tests.compare import assert_same, duck
+from tests.conftest import data_root
 
 
 def scripted_transport():
@@ -51,7 +56,6 @@ def test_run_date_default(spark):
 
 
 def test_daily_ingest_lands_and_reruns(spark, workdir):
-    from reelstat.plans import feed as feed_jobs
     from reelstat.sources import zone
     day = dt.date(2024, 6, 2)
     status = {r.shop_id: r.outcome for r in feed_jobs.ingest_daily(spark, [1, 2, 3, 4], scripted_transport, workdir,
@@ -60,3 +64,47 @@ def test_daily_ingest_lands_and_reruns(spark, workdir):
     feed_jobs.ingest_daily(spark, [1, 2], scripted_transport, workdir, dates=[day])
     landed = {(r.shop_id, r.product_id, r.date) for r in zone.read_records(spark, f"{workdir}/records").collect()}
     assert landed == {(1, 9, day)}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
+def test_recorded_api_matches_sql(spark, scale):
+    root = data_root(scale)
+    fetched = feed_jobs.stock_feed_http_fetch(spark, root).cache()
+    assert_same(fetched.select("shop_id", "request_date", "http_status", "body"), duck(root), http_feed.FETCHED_RESPONSES_SQL)
+    assert fetched.select("response_id").distinct().count() == fetched.count() == fetched.where("fetched_at IS NOT NULL").count()
+    day = fetched.selectExpr("min(request_date)").first()[0]
+    assert {r.request_date for r in feed_jobs.stock_feed_http_fetch(spark, root, day, day).collect()} == {day}
+
+
+def test_each_pair_fails_alone(spark):
+    # API calls made up for the test: each shop asks for one day and is refused at first.
+    day, at = dt.date(2024, 6, 1), dt.datetime(2024, 6, 2, tzinfo=dt.timezone.utc)
+    tokens = {1: (200, '{"access_token": "a"}'), 2: (None, None), 3: (500, "down"), 4: (200, '{"access_token": 7}'),
+              5: (200, '{"access_token": "e"} and more'), 6: (200, '{"access_token": "f"}'), 7: (200, "['access_token']")}
+    calls = [(0, 1, day, "out_of_stock", "JWT a", at, 200, "late answer"), (40, 1, day, "out_of_stock", "JWT a", at, 404, "repeated by hand")]
+    for shop, (status, body) in tokens.items():
+        calls += [(2 * shop + 1, shop, day, "out_of_stock", None, at, 401, "refused"), (2 * shop + 2, shop, day, "auth", None, at, status, body)]
+    df = spark.createDataFrame(calls, "call_id long, shop_id long, request_date date, endpoint string, auth_header string, "
+                                      "answered_at timestamp, http_status int, body string")
+    found = http_feed.fetch_in_steps(df, http_feed.from_recording(df)).collect()
+    assert {r.shop_id: (r.http_status, r.body) for r in found} == {
+        1: (200, "late answer"), 2: (None, None), 3: (401, "refused"), 4: (401, "refused"), 5: (401, "refused"), 6: (None, None), 7: (401, "refused")}
+
+
+def test_live_token_failures_stay_with_their_pair(spark):
+    # Answers made up for the test: shop 1's token request is refused and shop 2's isn't answered.
+    class Flaky:
+        def __init__(self):
+            self.shop = None
+
+        def get(self, shop_id, date, token):
+            self.shop = shop_id
+            return (401, "Unauthorized") if shop_id < 3 else (200, "[]")
+
+        def token(self):
+            raise http_feed.TokenRefused(403, "locked") if self.shop == 1 else http_feed.FeedTimeout("slow")
+
+    requests = http_feed.request_dates(spark, [1], [dt.date(2024, 6, 1)])
+    assert http_feed.fetch_responses(requests, Flaky, tasks=1).first().http_status is None
+    both = http_feed.request_dates(spark, [3, 4], [dt.date(2024, 6, 1)])
+    assert [r.http_status for r in http_feed.fetch_responses(requests.union(both), Flaky, tasks=1).orderBy("shop_id").collect()] == [None, 200, 200]

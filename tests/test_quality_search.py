@@ -97,6 +97,23 @@ def test_cascade_and_restrict(spark):
     assert sorted(r.film_id for r in remaining.collect()) == [1, 2]
 
 
+def test_changed_keys_follow_or_stay(spark):
+    db = {"store": spark.createDataFrame([(1, 7), (2, 8)], "store_id long, manager_staff_id long"),
+          "renter": spark.createDataFrame([(5, 1), (6, 2), (6, 2)], "customer_id long, store_id long"),
+          "inventory": spark.createDataFrame([(9, 1), (10, 2), (11, 3), (12, None)], "inventory_id long, store_id long"),
+          "staff": spark.createDataFrame([(7, 2)], "staff_id long, store_id long"),
+          "rental": spark.createDataFrame([(20, 5, 7), (21, 6, 7), (22, 6, 7)], "rental_id long, customer_id long, staff_id long"),
+          "payment": spark.createDataFrame([(5, 7, 21)], "customer_id long, staff_id long, rental_id long")}
+    requests = {name: db[name].selectExpr(f"{db[name].columns[0]} AS old_key").distinct().selectExpr("old_key", "old_key + 100 AS new_key")
+                for name in ("store", "renter")}
+    tables, report = maintenance.change_keys(db, requests)
+    assert {tuple(r) for r in report.collect()} == {("store", 1, 101, 2, 0, True), ("store", 2, 102, 3, 1, False),
+                                                    ("renter", 5, 105, 1, 1, False), ("renter", 6, 106, 2, 0, True)}
+    found = {name: sorted(map(tuple, df.collect()), key=str) for name, df in tables.items()}
+    assert found == {"store": [(101, 7), (2, 8)], "renter": [(106, 2), (106, 2), (5, 101)],
+                     "inventory": [(10, 2), (11, 3), (12, None), (9, 101)], "rental": [(20, 5, 7), (21, 106, 7), (22, 106, 7)]}
+
+
 def test_film_search_all_words(spark):
     film = spark.createDataFrame(
         [(1, "The Red Fox", "A fox and a red hen"), (2, "Red Hen", None), (3, "Blue", "fox")],
