@@ -73,6 +73,48 @@ FROM renter c LEFT JOIN ch ON c.customer_id = ch.customer_id LEFT JOIN pa ON c.c
 """
 
 
+AGES = {"days_0_30": (0, 30), "days_31_60": (31, 60), "days_61_90": (61, 90), "days_over_90": (91, None)}
+"""Whole days since the return, by column."""
+
+
+def late_fee_aging(rental: DataFrame, inventory: DataFrame, film: DataFrame, payment: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per customer with any, late fees of returned rentals that are still unpaid at ``as_of``, by the days since the return.
+
+    What was paid for a rental covers its rate first and then its fee; what is
+    left over doesn't go to another rental.
+    """
+    cut = timestamp_literal(as_of)
+    paid = (distinct_payments(payment.where(F.col("payment_date") <= cut), joined_on="rental_id")
+            .groupBy("rental_id").agg(F.sum("amount").alias("paid")))
+    owed = F.col("charge") - F.coalesce("paid", F.lit(0))
+    unpaid = F.greatest(F.least(owed, F.col("late_days").cast("decimal(15,2)")), F.lit(0).cast("decimal(15,2)"))
+    fees = (rental_charges(rental, inventory, film).where((F.col("return_date") <= cut) & (F.col("late_days") > 0))
+            .join(paid, "rental_id", "left")
+            .select("customer_id", unpaid.alias("unpaid"), whole_days(F.col("return_date"), cut).alias("age")).where("unpaid > 0"))
+    sums = [F.sum(F.when((F.col("age") >= low) & (F.col("age") <= (high if high is not None else F.col("age"))), F.col("unpaid")).otherwise(0))
+            .cast("decimal(15,2)").alias(name) for name, (low, high) in AGES.items()]
+    return fees.groupBy("customer_id").agg(*sums, F.sum("unpaid").cast("decimal(15,2)").alias("total"))
+
+
+LATE_FEE_AGING_SQL = """
+WITH cur AS (SELECT * FROM rental QUALIFY row_number() OVER (PARTITION BY rental_id ORDER BY last_update DESC) = 1),
+paid AS (SELECT rental_id, sum(amount) AS paid FROM (SELECT DISTINCT * FROM payment)
+         WHERE payment_date <= TIMESTAMPTZ '2025-07-01 00:00:00+00' GROUP BY 1),
+fees AS (
+  SELECT r.customer_id, f.rental_rate, coalesce(p.paid, 0) AS paid,
+         greatest(floor((epoch_us(r.return_date) - epoch_us(r.rental_date)) / 86400000000) - f.rental_duration, 0)::DECIMAL(15,2) AS fee,
+         floor((epoch_us(TIMESTAMPTZ '2025-07-01 00:00:00+00') - epoch_us(r.return_date)) / 86400000000) AS age
+  FROM cur r JOIN inventory i ON r.inventory_id = i.inventory_id JOIN film f ON f.film_id = i.film_id LEFT JOIN paid p ON p.rental_id = r.rental_id
+  WHERE r.return_date <= TIMESTAMPTZ '2025-07-01 00:00:00+00'),
+unpaid AS (SELECT customer_id, age, least(greatest(rental_rate + fee - paid, 0), fee) AS u FROM fees)
+SELECT customer_id, coalesce(sum(u) FILTER (age <= 30), 0)::DECIMAL(15,2) AS days_0_30,
+       coalesce(sum(u) FILTER (age BETWEEN 31 AND 60), 0)::DECIMAL(15,2) AS days_31_60,
+       coalesce(sum(u) FILTER (age BETWEEN 61 AND 90), 0)::DECIMAL(15,2) AS days_61_90,
+       coalesce(sum(u) FILTER (age > 90), 0)::DECIMAL(15,2) AS days_over_90, sum(u)::DECIMAL(15,2) AS total
+FROM unpaid GROUP BY customer_id HAVING sum(u) > 0
+"""
+
+
 def month_three_back(as_of: dt.date) -> tuple[dt.datetime, dt.datetime]:
     """Half-open UTC bounds of the calendar month three months before ``as_of``'s month."""
     index = as_of.year * 12 + as_of.month - 1 - 3

@@ -23,19 +23,26 @@ def cast_links(actor: DataFrame, film_actor: DataFrame) -> DataFrame:
 
 def costar_components(actor: DataFrame, film_actor: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """Per actor, the smallest actor_id of its connected co-star group."""
-    links = cut_lineage(cast_links(actor, film_actor))
-    labels = cut_lineage(actor.select("actor_id").distinct().withColumn("component_id", F.col("actor_id")))
+    return connected_groups(actor.select("actor_id"), cast_links(actor, film_actor), "actor_id", "film_id", max_rounds)
+
+
+def connected_groups(members: DataFrame, links: DataFrame, member: str, shared: str, max_rounds: int = 10_000) -> DataFrame:
+    """Per distinct member, the smallest member (``component_id``) that it is connected to through what they share.
+
+    ``links`` holds distinct pairs of a member and something that it shares with others.
+    """
+    links = cut_lineage(links)
+    labels = cut_lineage(members.select(member).distinct().withColumn("component_id", F.col(member)))
     for _ in range(max_rounds):
-        film_label = (links.join(labels, "actor_id").groupBy("film_id")
-                      .agg(F.min("component_id").alias("film_label")))
-        offered = links.join(film_label, "film_id").groupBy("actor_id").agg(F.min("film_label").alias("offered"))
+        least = links.join(labels, member).groupBy(shared).agg(F.min("component_id").alias("least"))
+        offered = links.join(least, shared).groupBy(member).agg(F.min("least").alias("offered"))
         updated = cut_lineage(
-            labels.join(offered, "actor_id", "left")
-            .select("actor_id", "component_id",
+            labels.join(offered, member, "left")
+            .select(member, "component_id",
                     F.least("component_id", F.coalesce("offered", "component_id")).alias("new")))
         if updated.where(F.col("new") < F.col("component_id")).isEmpty():
             return labels
-        labels = cut_lineage(updated.select("actor_id", F.col("new").alias("component_id")))
+        labels = cut_lineage(updated.select(member, F.col("new").alias("component_id")))
     raise RuntimeError("components did not settle")
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 
 def latest_versions(df: DataFrame, key: str, version: str) -> DataFrame:
@@ -27,6 +28,16 @@ def current_rentals(rental: DataFrame) -> DataFrame:
     return latest_versions(rental, "rental_id", "last_update")
 
 
+def version_history(versions: DataFrame, key: str, version: str) -> DataFrame:
+    """Distinct versions with the time in which each was valid: from its own ``version`` to the key's next one, or NULL.
+
+    A key has only a few versions, so no window grows with the data.
+    """
+    following = F.lead(version).over(Window.partitionBy(key).orderBy(version))
+    others = [c for c in versions.columns if c not in (key, version)]
+    return versions.select(key, F.col(version).alias("valid_from"), following.alias("valid_to"), *others)
+
+
 def distinct_payments(payment: DataFrame, joined_on: str | None = None) -> DataFrame:
     """Payments without exact repeats (refunds, zero amounts and odd dates stay).
 
@@ -40,3 +51,9 @@ CURRENT_RENTAL_SQL = """
 SELECT * FROM rental
 QUALIFY row_number() OVER (PARTITION BY rental_id ORDER BY last_update DESC) = 1
 """
+
+RENTAL_HISTORY_SQL = """
+SELECT rental_id, last_update AS valid_from, lead(last_update) OVER (PARTITION BY rental_id ORDER BY last_update) AS valid_to,
+       rental_date, inventory_id, customer_id, return_date, staff_id
+FROM (SELECT DISTINCT * FROM rental)
+"""

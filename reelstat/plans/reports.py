@@ -149,3 +149,13 @@ def overdue_rentals(spark: SparkSession, root: str) -> DataFrame:
 def payment_rental_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return billing.payment_rental_reconciliation(t["rental"], t["payment"], t["inventory"], t["film"])
+
+
+def late_fee_aging(spark: SparkSession, root: str, as_of=billing.DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, root)
+    return billing.late_fee_aging(t["rental"], t["inventory"], t["film"], t["payment"], as_of)
+
+
+def film_shortage_periods(spark: SparkSession, root: str, period_from=stock.SHORTAGE_FROM, period_to=stock.SHORTAGE_TO) -> DataFrame:
+    t = Tables(spark, root)
+    return stock.film_shortages(t["inventory"], t["rental"], period_from, period_to)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelstat import schema
 from reelstat.operators.history import distinct_payments
+from reelstat.plans.figures import record_figures
 from reelstat.session import scratch_path
 from reelstat.sources.tables import Tables, stream_files
 from reelstat.streaming import rentals
@@ -42,7 +43,8 @@ def load_clean_payments(payment: DataFrame, target: str) -> int:
 
 def payment_dedup_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     target = target or scratch_path(spark, "payment-clean")
-    load_clean_payments(Tables(spark, root)["payment"], target)
+    removed = load_clean_payments(Tables(spark, root)["payment"], target)
+    record_figures(spark, "payment-dedup-load", {"repeats_removed": removed})
     return spark.read.parquet(target).select(*schema.column_names("payment"))
 
 

@@ -66,6 +66,10 @@ DATABASE_TABLES = ["film", "actor", "film_actor", "film_category", "inventory",
                    "rental", "payment"]
 
 
+# The same tables with every parent before its children.
+LOAD_ORDER = ["film", "actor", "address", "store", "film_actor", "film_category", "inventory", "staff", "renter", "rental", "payment"]
+
+
 def struct_type(table: str) -> T.StructType:
     """Declared read schema of a table; every field is nullable on read so bad rows surface in checks, not as errors."""
     return T.StructType([T.StructField(name, dtype, True) for name, dtype, _ in COLUMNS[table]])

@@ -14,18 +14,33 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, in any store that Spark can read."""
+def _place(spark: SparkSession, path: str):
+    """A path and the file system that it belongs to, in any store that Spark can read."""
     place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+    return place, place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists."""
+    place, store = _place(spark, path)
+    return store.exists(place)
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of a folder's entries in order, without hidden ones; none if there is no such folder."""
+    place, store = _place(spark, path)
+    names = [entry.getPath().getName() for entry in store.listStatus(place)] if store.exists(place) else []
+    return sorted(name for name in names if name[0] not in "._")
 
 
 def find_tables(spark: SparkSession, root: str) -> list[str]:
-    """Names of all tables that the folder holds now: its entries named ``<table>.parquet``, in order."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
-    entries = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
-    names = [entry.getPath().getName() for entry in entries]
-    return sorted(name.removesuffix(".parquet") for name in names if name.endswith(".parquet") and name[0] not in "._")
+    """Names of all tables that the folder holds now: its entries named ``<table>.parquet``, in order.
+
+    A missing folder raises an error.
+    """
+    if not path_exists(spark, root):
+        raise FileNotFoundError(root)
+    return [name.removesuffix(".parquet") for name in list_names(spark, root) if name.endswith(".parquet")]
 
 
 def stream_files(spark: SparkSession, root: str, name: str) -> tuple[str, str]:

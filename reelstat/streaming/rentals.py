@@ -1,9 +1,9 @@
 """Streaming jobs over the rental and payment change streams.
 
 Sources are folders of Parquet files read as file streams. Stateful results
-are kept either in Spark's own checkpointed state (windowed revenue) or in a
-keyed table merged from each micro-batch (current rentals, first versions),
-so replaying a batch after a failure never counts anything twice.
+are kept either in Spark's own checkpointed state (windowed revenue) or in a log
+of the micro-batches (current rentals, first versions), so replaying a batch
+after a failure never counts anything twice.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat import schema
+from reelstat.sources.change_log import ChangeLog
 from reelstat.sources.keyed import KeyedTable
 
 LATE_AFTER_DAYS = 7
@@ -22,15 +23,21 @@ def file_stream(spark: SparkSession, table: str, source_dir: str, file_glob: str
             .option("pathGlobFilter", file_glob).parquet(source_dir))
 
 
-def merge_stream(stream: DataFrame, target: KeyedTable, checkpoint: str) -> None:
-    """Merge every micro-batch into ``target`` until the source has no new files."""
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        target.merge(batch)
+def log_stream(stream: DataFrame, log: ChangeLog, checkpoint: str) -> None:
+    """Add every micro-batch to ``log`` until the source has no new files. A replayed batch changes nothing."""
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        stream_id = batch.sparkSession.read.json(f"{checkpoint}/metadata").first()["id"]
+        log.add(batch, f"{stream_id}-{batch_id}")
 
-    (stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
+    (stream.writeStream.foreachBatch(add_batch).option("checkpointLocation", checkpoint)
      .trigger(availableNow=True).start().awaitTermination())
 
 
+def rental_log(spark: SparkSession, path: str, keep: str = "latest") -> ChangeLog:
+    """All changes to rentals; reading them gives each rental's latest (or earliest) version."""
+    return ChangeLog(spark, path, schema.struct_type("rental"), ["rental_id"], "last_update", keep)
+
+
 def current_rental_table(spark: SparkSession, path: str) -> KeyedTable:
     """The current rental table: one row per rental_id, the greatest last_update winning."""
     return KeyedTable(spark, path, ["rental_id"], "last_update", schema.column_names("rental"), keep="latest")
@@ -38,8 +45,8 @@ def current_rental_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def rental_current_stream_merge(spark: SparkSession, source_dir: str, file_glob: str, target: str,
                                 checkpoint: str) -> DataFrame:
-    table = current_rental_table(spark, target)
-    merge_stream(file_stream(spark, "rental", source_dir, file_glob), table, checkpoint)
+    table = rental_log(spark, target)
+    log_stream(file_stream(spark, "rental", source_dir, file_glob), table, checkpoint)
     return table.read()
 
 
@@ -53,17 +60,16 @@ def open_rentals_per_store(current: DataFrame, inventory: DataFrame) -> DataFram
 
 def open_rentals_stream_state(spark: SparkSession, source_dir: str, file_glob: str, inventory: DataFrame,
                               state: str, checkpoint: str) -> DataFrame:
-    table = current_rental_table(spark, state)
-    merge_stream(file_stream(spark, "rental", source_dir, file_glob), table, checkpoint)
+    table = rental_log(spark, state)
+    log_stream(file_stream(spark, "rental", source_dir, file_glob), table, checkpoint)
     return open_rentals_per_store(table.read(), inventory)
 
 
 def rental_stream_daily_counts(spark: SparkSession, source_dir: str, file_glob: str, inventory: DataFrame,
                                state: str, checkpoint: str) -> DataFrame:
     """Rentals per store and UTC day of rental, each rental once; late ones (first seen over 7 days after) apart."""
-    first_versions = KeyedTable(spark, state, ["rental_id"], "last_update", schema.column_names("rental"),
-                                keep="earliest")
-    merge_stream(file_stream(spark, "rental", source_dir, file_glob), first_versions, checkpoint)
+    first_versions = rental_log(spark, state, keep="earliest")
+    log_stream(file_stream(spark, "rental", source_dir, file_glob), first_versions, checkpoint)
     late = F.col("last_update") > F.col("rental_date") + F.make_dt_interval(days=F.lit(LATE_AFTER_DAYS))
     return (first_versions.read().join(inventory.select("inventory_id", "store_id"), "inventory_id")
             .groupBy("store_id", F.to_date("rental_date").alias("day"))

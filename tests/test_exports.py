@@ -177,6 +177,6 @@ def test_catalog_of_all_tables(spark, workdir):
     with duckdb.connect() as db:
         for name in ("rental", "documents", "staff", "embeddings"):
             held = db.sql(f"SELECT * FROM '{root}/{name}.parquet'")
-            counts = db.sql("SELECT count(*), " + ", ".join(f'count(*) - count("{c}")' for c in held.columns) + " FROM held").fetchone()
+            counts = db.execute("SELECT count(*), " + ", ".join(f'count(*) - count("{c}")' for c in held.columns) + " FROM held").fetchall()[0]
             found = sorted((r.position, r.column_name, r.rows, r.nulls) for r in rows if r.table_name == name)
             assert found == [(i + 1, c, counts[0], counts[i + 1]) for i, c in enumerate(held.columns)]
