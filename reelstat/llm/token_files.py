@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +25,14 @@ BLOCK_IDS = 1 << 18
 _CHUNK = re.compile(r"\s*\S+|\s+")
 _CONTROL = re.compile("[\x1c-\x1f]")
 _KNOWN_CHUNKS = 500_000
+_JOINED = 40
 
 
 class ChunkTokenizer:
     """Ids of texts by the tokenizers library, which sees each distinct word only once in a while.
 
+    Words are forgotten when they haven't occurred for two fillings of the table.
+
     The byte-level pattern always ends a match where white space follows other
     text, so the ids of such chunks, joined, are those of the text. A text with
     control characters that only Python counts as white space is encoded whole.
@@ -39,20 +44,45 @@ class ChunkTokenizer:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        for token, number in vocabulary.items():
+            self.token_bytes[number] = len(token)
         self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
+
+    def _learn(self, chunks: list[str]) -> None:
+        """Encode new chunks. Those that white space sets off from the text before go to the library many at a time.
+
+        A token of this vocabulary has one character for each of its bytes, so
+        the ids of such a row of chunks are told apart by their lengths.
+        """
+        together = [c for c in chunks if c[0].isspace() and not c[-1].isspace() and not _CONTROL.search(c)]
+        alone = set(chunks).difference(together)
+        rows = ["".join(together[i:i + _JOINED]) for i in range(0, len(together), _JOINED)]
+        ids = array("I")
+        for coded in self.tokenizer.encode_batch_fast(rows, add_special_tokens=False):
+            ids.extend(coded.ids)
+        ends = np.cumsum(self.token_bytes[np.frombuffer(ids, np.uint32)]) if ids else np.zeros(0, np.int64)
+        sizes = np.fromiter((len(c) if c.isascii() else len(c.encode()) for c in together), np.int64, len(together))
+        stops = (4 * (np.searchsorted(ends, np.cumsum(sizes)) + 1)).tolist()
+        raw, at = np.frombuffer(ids, np.uint32).astype("<u4").tobytes() if ids else b"", 0
+        for chunk, stop in zip(together, stops):
+            self.known[chunk] = raw[at:stop]
+            at = stop
+        for chunk, coded in zip(alone, self.tokenizer.encode_batch_fast(list(alone), add_special_tokens=False)):
+            self.known[chunk] = np.array(coded.ids, "<u4").tobytes()
 
     def __call__(self, texts: Sequence[str]) -> list[bytes]:
         """Each text's ids as little-endian 32-bit integers."""
         chunks = [[t] if _CONTROL.search(t) else _CHUNK.findall(t) for t in texts]
         if len(self.known) > _KNOWN_CHUNKS:
-            self.known.clear()
-        here = dict.fromkeys(c for text in chunks for c in text)
-        new = [c for c in here if c not in self.known]
-        for chunk, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[chunk] = np.array(coded.ids, "<u4").tobytes()
-        for chunk in here:
-            here[chunk] = self.known[chunk]
-        return [b"".join(map(here.__getitem__, text)) for text in chunks]
+            self.known, self.earlier = {}, self.known
+        missing = set(chain.from_iterable(chunks)).difference(self.known)
+        again = missing.intersection(self.earlier)
+        self.known.update(zip(again, map(self.earlier.__getitem__, again)))
+        self._learn(list(missing - again))
+        return [b"".join(map(self.known.__getitem__, text)) for text in chunks]
 
 
 @lru_cache(maxsize=1)
