@@ -31,13 +31,15 @@ PACKAGE_BYTES = 1 << 28
 """A package is closed after this many payload bytes."""
 SLICE_BYTES = 4 << 20
 """Records are read back in runs of about this many compressed bytes."""
+TASK_SLICES = 16
+"""Slices that one task reads, where there are more than enough for all cores."""
 SMALLEST_REVISIT = 100
 _TAIL = 22 + (1 << 16) + 20
 
 
 def open_store(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path or URI, and the path within it."""
-    path = re.sub(r"^file:/(?!/)", "file:///", path)
+    """The file system of a path or URI, and the path within it. Hadoop's names for S3 are understood."""
+    path = re.sub(r"^file:/(?!/)", "file:///", re.sub(r"^s3[an]://", "s3://", path))
     return fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
 
 
@@ -164,7 +166,10 @@ def write_packages(pages: DataFrame, folder: str) -> DataFrame:
 
 
 def read_packages(packages: DataFrame) -> DataFrame:
-    """Read the records of all packages named in ``path``: ids, url, type, payload with size and digest, and what a revisit refers to."""
+    """Read the records of all packages named in ``path``: ids, url, type, payload with size and digest, and what a revisit refers to.
+
+    The number of tasks follows the archives' bytes, not the size of the small table that says where they lie.
+    """
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (p for batch in batches for p in batch.column(0).to_pylist()):
             store, name = open_store(path)
@@ -188,5 +193,9 @@ def read_packages(packages: DataFrame) -> DataFrame:
 
     fields = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("payload", pa.binary()),
                         ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("refers_to", pa.int64())])
-    slices = packages.select("path").mapInArrow(locate, "path string, offset long, sizes array<long>").repartition("path", "offset")
-    return slices.mapInArrow(read, "page_id long, url string, record_type string, payload binary, payload_bytes long, payload_digest string, refers_to long")
+    spark, slices_path = packages.sparkSession, scratch_path(packages.sparkSession, "archive-slices")
+    packages.select("path").mapInArrow(locate, "path string, offset long, sizes array<long>").write.parquet(slices_path)
+    slices = spark.read.parquet(slices_path)
+    found = slices.count()
+    tasks = max(min(found, 4 * spark.sparkContext.defaultParallelism), found // TASK_SLICES, 1)
+    return slices.repartition(tasks, "path", "offset").mapInArrow(read, "page_id long, url string, record_type string, payload binary, payload_bytes long, payload_digest string, refers_to long")

@@ -80,3 +80,15 @@ def test_archives_hold_each_payload_once(spark):
         assert (rows[i]["record_type"], rows[i]["refers_to"]) == (("revisit", 0) if revisit else ("response", None))
         assert bytes(rows[i]["payload"]) == (b"" if revisit else payload)
     assert warc.read_packages(warc.write_packages(pages.where("false"), folder)).count() == 0
+
+
+def test_archives_are_read_by_several_tasks(spark):
+    pages = spark.createDataFrame([(i, "u", "x" * 50) for i in range(20)], "page_id long, url string, html string")
+    packages = [warc.write_packages(pages.where(f"page_id % 4 = {k}"), scratch_path(spark, "page-test")) for k in range(4)]
+    found = warc.read_packages(packages[0].union(packages[1]).union(packages[2]).union(packages[3]))
+    assert found.rdd.getNumPartitions() >= 4 and sorted(r.page_id for r in found.collect()) == list(range(20))
+
+
+@pytest.mark.parametrize("scheme", ["s3a", "s3n", "s3"])
+def test_names_of_s3_stores(scheme):
+    assert warc.open_store(f"{scheme}://bucket/a/b?region=us-east-1")[1] == "bucket/a/b"
