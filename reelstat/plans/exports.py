@@ -6,7 +6,7 @@ import datetime as dt
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,21 +49,19 @@ def database_export_tab_text(spark: SparkSession, root: str, out_root: str | Non
 
 
 def export_and_describe(table: DataFrame, path: str) -> list[tuple[str, int, int, int]]:
-    """Write a table of any schema to ``path``, in place of its previous export, and count its rows and NULLs on the way.
+    """Write a table of any schema to ``path``, in place of its previous export, and count rows and NULLs in what was written.
 
     Returns (column, position from 1, rows, NULLs) for each column.
     """
+    table.write.mode("overwrite").parquet(path)
     places = [f"_{i}" for i in range(len(table.columns))]
-    counts = Observation()
-    counted = (table.toDF(*places)
-               .observe(counts, F.count(F.lit(1)).alias("rows"), *(F.count_if(F.col(c).isNull()).alias(c) for c in places))
-               .toDF(*table.columns))
-    counted.write.mode("overwrite").parquet(path)
-    return [(name, i + 1, counts.get["rows"], counts.get[place]) for i, (name, place) in enumerate(zip(table.columns, places, strict=True))]
+    written = table.sparkSession.read.schema(table.schema).parquet(path).toDF(*places)
+    rows, *nulls = written.agg(F.count(F.lit(1)), *(F.count_if(F.col(c).isNull()) for c in places)).first()
+    return [(name, i + 1, rows, nulls[i]) for i, name in enumerate(table.columns)]
 
 
 def database_catalog_export(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """Export every table found at the source, each read once, and list all columns with their row and NULL counts.
+    """Export every table found at the source and list all columns with their row and NULL counts.
 
     No table is named in advance: one that was added since the last run is exported and listed too.
     """
