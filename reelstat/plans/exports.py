@@ -99,12 +99,15 @@ def route_by_month(df: DataFrame, ts_col: str, first: str, last: str) -> tuple[D
 
 def payment_month_partitions(spark: SparkSession, root: str, first: str = "2024-01", last: str = "2025-06",
                              out: str | None = None) -> DataFrame:
-    """Payments written partitioned by UTC month; rows outside the declared months are rejected."""
+    """Payments written partitioned by UTC month; rows outside the declared months are rejected.
+
+    A rerun into the same folder replaces the months that it has payments of, and the rejects.
+    """
     out = out or scratch_path(spark, "payment-by-month")
     inside, rejects = route_by_month(Tables(spark, root)["payment"], "payment_date", first, last)
     inside.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("payment_month").parquet(
         f"{out}/payment")
-    rejects.write.mode("errorifexists").parquet(f"{out}/rejects")
+    rejects.write.mode("overwrite").parquet(f"{out}/rejects")
     read_schema = T.StructType(schema.struct_type("payment").fields + [T.StructField("payment_month", T.StringType())])
     return spark.read.schema(read_schema).parquet(f"{out}/payment")
 

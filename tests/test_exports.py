@@ -180,3 +180,8 @@ def test_catalog_of_all_tables(spark, workdir):
             counts = db.execute("SELECT count(*), " + ", ".join(f'count(*) - count("{c}")' for c in held.columns) + " FROM held").fetchall()[0]
             found = sorted((r.position, r.column_name, r.rows, r.nulls) for r in rows if r.table_name == name)
             assert found == [(i + 1, c, counts[0], counts[i + 1]) for i, c in enumerate(held.columns)]
+
+
+def test_months_can_be_written_again(spark, workdir):
+    first = exports.payment_month_partitions(spark, data_root("odd"), out=workdir).count()
+    assert exports.payment_month_partitions(spark, data_root("odd"), out=workdir).count() == first
