@@ -5,6 +5,7 @@ from __future__ import annotations
 import pickle
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from heapq import heappop, heappush
 from math import log
 
 import pyarrow as pa
@@ -26,26 +27,50 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 0, F.lit(True))
 
 
-def fit(docs: DataFrame, labels: DataFrame, label: str, rows: int, max_chars: int, train: Callable[[Labelled], object]) -> object:
-    """Train on up to ``rows`` labelled texts of at most ``max_chars`` characters, half of them of each label where there are enough.
+def within(rows: Iterator[tuple], max_chars: int) -> list[tuple]:
+    """The (id, text, label) rows in order of id; where the texts exceed ``max_chars`` together, the longest are left out."""
+    kept, total = [], 0
+    for doc_id, text, label in rows:
+        heappush(kept, (-len(text), doc_id, text, label))
+        total += len(text)
+        while total > max_chars:
+            total += heappop(kept)[0]
+    return sorted(row[1:] for row in kept)
 
-    Rows are taken in the order of a hash of their id, so the sample is spread
-    over the whole table and the same on every run. Rows held out, unlabelled
-    or without a text are left out. One task receives the sample, which
-    ``rows * max_chars`` bounds, and returns the trained model.
+
+def fit(docs: DataFrame, labels: DataFrame, label: str, rows: int, max_chars: int, train: Callable[[int, Labelled], object], tasks: int = 1) -> list:
+    """Call ``train(k, sample)`` for each k below ``tasks``, in a task of its own, and return the results in that order.
+
+    The sample has up to ``rows`` labelled texts, half of them of each label
+    where there are enough, and up to ``max_chars`` characters in all; only
+    beyond that are the longest left out. Rows are taken in the order of a hash
+    of their id, so the sample is spread over the whole table and the same on
+    every run. Rows held out, unlabelled or without a text are left out. A
+    repeated row counts as often as it occurs.
     """
     usable = labels.where(~held_out() & F.col(label).isin(0, 1)).select("doc_id", F.col(label).cast("int").alias("label"))
     totals = {r["label"]: r["count"] for r in usable.groupBy("label").count().collect()}
     chosen = [usable.where(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows // 2) for value in (0, 1)]
-    texts = (docs.where(F.length("text") <= max_chars).select("doc_id", "text")
+    texts = (docs.where("text IS NOT NULL").select("doc_id", "text")
              .join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").select("doc_id", "text", "label").limit(rows))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = sorted(row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        task = None
+
+        def arriving() -> Iterator[tuple]:
+            nonlocal task
+            for batch in batches:
+                for task, *row in zip(*(column.to_pylist() for column in batch.columns)):
+                    yield tuple(row)
+
+        found = within(arriving(), max_chars)
+        if task is None:
+            return
         ones = sum(row[2] for row in found)
         shift = log((totals.get(1, 0) + 1) / (totals.get(0, 0) + 1)) - log((ones + 1) / (len(found) - ones + 1))
-        model = train(Labelled([row[1] for row in found], [row[2] for row in found], shift))
-        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], names=["model"])
+        result = train(task, Labelled([row[1] for row in found], [row[2] for row in found], shift))
+        yield pa.RecordBatch.from_arrays([pa.array([task], pa.int32()), pa.array([pickle.dumps(result)], pa.binary())], names=["task", "result"])
 
-    learned = texts.coalesce(1).mapInArrow(learn, "model binary").first()
-    return pickle.loads(learned["model"]) if learned else train(Labelled([], [], 0.0))
+    dealt = texts.select(F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))).alias("task"), "*").repartitionById(tasks, "task")
+    learned = {r["task"]: pickle.loads(r["result"]) for r in dealt.mapInArrow(learn, "task int, result binary").collect()}
+    return [learned[k] if learned else train(k, Labelled([], [], 0.0)) for k in range(tasks)]

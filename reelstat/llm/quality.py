@@ -90,7 +90,7 @@ def train(sample: Labelled, epochs: int = 8, rate: float = 1.0, seed: int = 11)
     seen = np.zeros(1 << BITS, bool)
     bags = []
     for text in sample.texts:
-        buckets, counts = np.unique(features(text.encode("utf-8", "replace"))[0], return_counts=True)
+        buckets, counts = np.unique(np.concatenate([features(raw)[0] for raw, _ in _joined([text])]), return_counts=True)
         bags.append((buckets, (counts / max(1, counts.sum())).astype(np.float32)))
         seen[buckets] = True
     steps, done = epochs * len(bags), 0
@@ -124,9 +124,9 @@ def quality(model: tuple[np.ndarray, float], text: str = "text") -> Column:
     return score(F.col(text))
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = 6000, max_chars: int = 20_000) -> tuple[np.ndarray, float]:
-    """Train on a sample of at most ``rows`` labelled texts of at most ``max_chars`` characters (``labels.quality``)."""
-    return fit(docs, labels, "quality", rows, max_chars, train)
+def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = 6000, max_chars: int = 32_000_000) -> tuple[np.ndarray, float]:
+    """Train on a sample of at most ``rows`` labelled texts with at most ``max_chars`` characters in all (``labels.quality``)."""
+    return fit(docs, labels, "quality", rows, max_chars, lambda _, sample: train(sample))[0]
 
 
 def score_quality(docs: DataFrame, model: tuple[np.ndarray, float], keep_from: float = 0.3) -> DataFrame:
