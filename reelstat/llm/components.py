@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from reelstat.session import scratch_path
 
+HEAVY = 1000
+"""No more nodes than this can each have over 1 in ``HEAVY`` of all link ends."""
+
 
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write a table to the shared scratch folder and read it back, so nothing upstream is computed again."""
@@ -33,20 +36,32 @@ def components(links: DataFrame) -> DataFrame:
     a, b = (F.col(name) for name in links.columns[:2])
     links = saved(links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).where("high > low").distinct(), "links")
     while not _settled(links):
-        links = saved(_to_smaller(_to_larger(links)), "links")
+        most = max(1000, 2 * links.count() // HEAVY)
+        links = saved(_to_smaller(_to_larger(links, most), most), "links")
     return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
-def _to_larger(links: DataFrame) -> DataFrame:
+def with_smallest(rows: DataFrame, smallest: DataFrame, most: int) -> DataFrame:
+    """Join ``rows`` to the ``smallest`` of their node without gathering any node's rows in one task.
+
+    Nodes with more than ``most`` links are so few that their smallest
+    neighbours are sent to wherever the rows are; only the rest is shuffled.
+    """
+    heavy = F.broadcast(smallest.where(F.col("links") > most))
+    return (rows.join(heavy, "node")
+            .union(rows.join(heavy.select("node"), "node", "left_anti").join(smallest.where(F.col("links") <= most), "node")).drop("links"))
+
+
+def _to_larger(links: DataFrame, most: int) -> DataFrame:
     """Every node links its larger neighbours to the smallest node around it."""
-    both = links.union(links.select("low", "high")).toDF("node", "other")
-    smallest = both.groupBy("node").agg(F.least("node", F.min("other")).alias("low"))
-    return (both.where("other > node").join(smallest, "node")
-            .select(F.col("other").alias("high"), "low").distinct())
+    both = links.select("high", "low").union(links.select("low", "high")).toDF("node", "other")
+    smallest = both.groupBy("node").agg(F.least("node", F.min("other")).alias("low"), F.count("*").alias("links"))
+    return with_smallest(both.where("other > node"), smallest, most).select(F.col("other").alias("high"), "low").distinct()
 
 
-def _to_smaller(links: DataFrame) -> DataFrame:
+def _to_smaller(links: DataFrame, most: int) -> DataFrame:
     """Every node links itself and its smaller neighbours to the smallest of these."""
-    smallest = links.groupBy("high").agg(F.min("low").alias("root"))
-    moved = links.join(smallest, "high").where("low > root").select(F.col("low").alias("high"), F.col("root").alias("low"))
-    return moved.union(smallest).distinct()
+    links = links.select(F.col("high").alias("node"), F.col("low").alias("other"))
+    smallest = links.groupBy("node").agg(F.min("other").alias("low"), F.count("*").alias("links"))
+    moved = with_smallest(links, smallest, most).where("other > low").select(F.col("other").alias("high"), "low")
+    return moved.union(smallest.select("node", "low")).distinct()
