@@ -21,7 +21,14 @@ from pyspark.sql import Window as W
 
 from reelstat.session import scratch_path
 
-CHUNK, BLOCK, FANOUT, LEAF = 8192, 1024, 12, 256
+CHUNK, FANOUT, LEAF = 8192, 12, 256
+PIVOTS = 1024
+"""Most regions into which the vectors are dealt; their pivots and radii are the top node, which every task gets."""
+
+
+def farthest(length: float, least: float | None) -> float:
+    """The largest distance at which a vector can have a score of ``least``, with room for rounding."""
+    return np.inf if least is None else np.sqrt(max(0.0, length - 2 * least)) * (1 + 1e-9) + 1e-3
 
 
 class MetricTree:
@@ -57,11 +64,14 @@ class MetricTree:
         self.pages[number] = (True, rows[order], self.vectors[rows[order]], None, to_parent[order])
         return number
 
-    def search(self, query: np.ndarray, k: int, not_id: int | None) -> list[tuple[int, int]]:
-        """The k best (score, id) by score, then smaller id, without the vector ``not_id``."""
+    def search(self, query: np.ndarray, k: int, not_id: int | None, least: float | None = None) -> list[tuple[int, int]]:
+        """The k best (score, id) by score, then smaller id, without the vector ``not_id``.
+
+        Given ``least``, vectors with a lower score may be missing.
+        """
         length = float(query @ query) + self.reach
         lifted = np.append(query, 0.0)
-        best_scores, best_ids, limit = np.zeros(0), np.zeros(0, np.int64), np.inf
+        best_scores, best_ids, limit = np.zeros(0), np.zeros(0, np.int64), farthest(length, least)
         start = float(np.sqrt(((lifted - self.centre) ** 2).sum()))
         queue = [(max(0.0, start - self.radius), 0, start)]
         while queue:
@@ -80,7 +90,7 @@ class MetricTree:
                 order = np.lexsort((ids, -scores))[:k]
                 best_scores, best_ids = scores[order], ids[order]
                 if len(order) == k:
-                    limit = np.sqrt(max(0.0, length - 2 * best_scores[-1])) * (1 + 1e-9) + 1e-3
+                    limit = min(limit, farthest(length, best_scores[-1]))
             else:
                 may = np.abs(distance - to_parent) - radii <= limit
                 away = np.sqrt(((vectors[may] - lifted) ** 2).sum(axis=1))
@@ -98,6 +108,16 @@ def whole_numbers(column: pa.Array, width: int, scale: int) -> np.ndarray:
     return out
 
 
+def lift(vectors: np.ndarray, reach: float) -> np.ndarray:
+    """Add the coordinate that gives every vector a squared length of ``reach``."""
+    return np.column_stack([vectors, np.sqrt(np.maximum(0.0, reach - (vectors * vectors).sum(axis=1)))])
+
+
+def distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    squares = (left * left).sum(axis=1)[:, None] + (right * right).sum(axis=1) - 2 * left @ right.T
+    return np.sqrt(np.maximum(0.0, squares))
+
+
 def searchable(vector: str = "embedding") -> Column:
     """True for a vector without NULL or non-finite components."""
     return F.coalesce(F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))), F.lit(False))
@@ -111,34 +131,84 @@ def top_inner_products(vectors: DataFrame, queries: Column, k: int = 5, scale: i
     same id. Vectors that ``searchable`` rejects take no part. The result is
     exact while scores stay below 2**53.
 
-    The vectors are dealt into chunks, each with a tree of its own. Blocks of
-    queries visit every chunk, and the best of all chunks are merged.
+    Each vector belongs to the region of its nearest pivot, and each region has
+    one or more trees of bounded size. A query first searches its own region.
+    Its k-th best score then rules out the regions that lie too far away, and
+    the query travels to the trees of the others. Trees never move. A repeated
+    row asks once, but counts as often as it occurs among the answers; an empty
+    vector scores 0 with every other.
     """
     spark = vectors.sparkSession
     rows = vectors.where(searchable() & F.col("vec_id").isNotNull()).select(F.col("vec_id").cast("long"), "embedding", F.coalesce(queries, F.lit(False)).alias("asks"))
-    count, width, asking = rows.agg(F.count("*"), F.max(F.size("embedding")), F.count_if("asks")).first()
-    chunks, blocks, width = -(-count // CHUNK) or 1, -(-asking // BLOCK) or 1, width or 0
+    square = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + F.pow(F.floor(x.cast("double") * scale), F.lit(2)))
+    count, width, reach = rows.agg(F.count("*"), F.max(F.size("embedding")), F.max(square)).first()
+    width, reach = width or 0, reach or 0.0
+    chosen = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(min(PIVOTS, -(-count // CHUNK) or 1)).select("embedding").toArrow()
+    pivots = lift(whole_numbers(chosen.column(0).combine_chunks(), width, scale), reach)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            away = distances(lift(whole_numbers(batch.column("embedding"), width, scale), reach), pivots)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(away.argmin(axis=1), pa.int32()), pa.array(away.min(axis=1))],
+                                             names=[*batch.schema.names, "region", "away"])
 
     def plant(table: pa.Table) -> pa.Table:
         tree = MetricTree(table.column("vec_id").to_numpy(), whole_numbers(table.column("embedding").combine_chunks(), width, scale))
         return pa.table({"chunk": table.column("chunk")[:1], "tree": pa.array([pickle.dumps(tree)], pa.binary())})
 
-    def gather(table: pa.Table) -> pa.Table:
-        asked = (table.column("vec_id").to_numpy(), whole_numbers(table.column("embedding").combine_chunks(), width, scale))
-        return pa.table({"asked": pa.array([pickle.dumps(asked)], pa.binary())})
+    placed_path, trees_path, near_path = (scratch_path(spark, name) for name in ("placed-vectors", "metric-trees", "nearest-in-region"))
+    kind = spark.createDataFrame([], "vec_id long, embedding array<double>, asks boolean, region int, away double").schema
+    rows.withColumn("embedding", F.col("embedding").cast("array<double>")).mapInArrow(place, kind).write.parquet(placed_path)
+    placed = spark.read.schema(kind).parquet(placed_path)
+    sizes = placed.groupBy("region").agg(F.count("*").alias("n"), F.max("away").alias("radius")).orderBy("region").collect()
+    if not sizes:
+        return placed.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.col("vec_id").alias("score"))
+    radii, regions, chunks = np.full(len(pivots), -np.inf), [], 0
+    for region, n, radius in sizes:
+        radii[region] = radius
+        regions.append((region, chunks, -(-n // CHUNK)))
+        chunks += regions[-1][2]
+    regions = F.broadcast(spark.createDataFrame(regions, "region int, first int, lots int"))
+    (placed.join(regions, "region").withColumn("chunk", (F.col("first") + F.pmod(F.xxhash64("vec_id", "embedding"), F.col("lots"))).cast("int"))
+     .groupBy("chunk").applyInArrow(plant, "chunk int, tree binary").write.parquet(trees_path))
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree = None
+        for batch in batches:
+            if tree is None:
+                tree, batch = pickle.loads(batch.column("tree")[0].as_py()), batch.slice(1)
+            ids, least = batch.column("vec_id").to_pylist(), batch.column("least").to_pylist()
+            wanted = whole_numbers(batch.column("embedding"), width, scale)
+            found = [(i, vec, score) for i, q, low in zip(ids, wanted, least) for score, vec in tree.search(q, k, i, low)]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)] if found else [pa.array([], pa.int64())] * 3, names=["query_id", "vec_id", "score"])
+
+    def visit(asked: DataFrame) -> DataFrame:
+        """Send queries to all trees of their ``region``; each task holds one tree, which comes first."""
+        sent = (asked.join(regions, "region").select(F.explode(F.sequence("first", F.col("first") + F.col("lots") - 1)).alias("chunk"), "vec_id", "embedding", "least"))
+        return (spark.read.parquet(trees_path).unionByName(sent, allowMissingColumns=True).repartitionById(chunks, "chunk")
+                .sortWithinPartitions(F.col("tree").isNull()).mapInArrow(descend, "query_id long, vec_id long, score long"))
+
+    def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The regions, apart from its own, that a query's k-th best score doesn't rule out."""
         for batch in batches:
-            for packed, asked in zip(*batch.columns):
-                tree, (ids, wanted) = pickle.loads(packed.as_py()), pickle.loads(asked.as_py())
-                found = [(i, vec, score) for i, q in zip(ids.tolist(), wanted) for score, vec in tree.search(q, k, i)]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)] if found else [pa.array([], pa.int64())] * 3, names=["query_id", "vec_id", "score"])
-
-    trees_path = scratch_path(spark, "metric-trees")
-    dealt = rows.withColumn("chunk", F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(chunks)).cast("int"))
-    dealt.groupBy("chunk").applyInArrow(plant, "chunk int, tree binary").write.parquet(trees_path)
-    asked = rows.where("asks").groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(blocks))).applyInArrow(gather, "asked binary")
-    visits = asked.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1)))).join(spark.read.parquet(trees_path), "chunk")
-    found = visits.select("tree", "asked").repartition(chunks * blocks).mapInArrow(descend, "query_id long, vec_id long, score long")
+            wanted = whole_numbers(batch.column("embedding"), width, scale)
+            gaps = distances(np.column_stack([wanted, np.zeros(len(wanted))]), pivots) - radii
+            limits = [farthest(q @ q + reach, low) for q, low in zip(wanted, batch.column("least").to_pylist())]
+            open_to = gaps <= np.array(limits)[:, None] + 1e-3
+            open_to[:, np.isinf(radii)] = False
+            open_to[np.arange(len(wanted)), batch.column("region").to_numpy()] = False
+            row, region = np.nonzero(open_to)
+            yield pa.RecordBatch.from_arrays([*(batch.column(c).take(pa.array(row)) for c in ("vec_id", "embedding", "least")), pa.array(region, pa.int32())],
+                                             names=["vec_id", "embedding", "least", "region"])
+
     best = W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+    def ranked(found: DataFrame) -> DataFrame:
+        return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+    asked = placed.where("asks").dropDuplicates(["vec_id", "embedding"]).select("vec_id", "embedding", "region")
+    ranked(visit(asked.withColumn("least", F.lit(None).cast("long")))).write.parquet(near_path)
+    near = spark.read.parquet(near_path)
+    known = near.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("least"))
+    further = asked.join(known, "vec_id", "left").mapInArrow(others, "vec_id long, embedding array<double>, least long, region int")
+    return ranked(near.drop("rank").union(visit(further)))

@@ -23,7 +23,9 @@ def vectors(spark, size=700):
     return values, spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int, node string")
 
 
-def test_search_matches_brute_force(spark):
+@pytest.mark.parametrize("chunk", [64, 8192])
+def test_search_matches_brute_force(spark, monkeypatch, chunk):
+    monkeypatch.setattr(metric_tree, "CHUNK", chunk)
     values, table = vectors(spark)
     whole = np.floor(256 * values).astype(int)
     found = metric_tree.top_inner_products(table, F.col("vec_id") % 50 == 0).collect()
@@ -39,6 +41,16 @@ def test_search_matches_brute_force(spark):
     assert metric_tree.top_inner_products(table.where("false"), F.lit(True)).count() == 0
 
 
+def test_answers_from_distant_regions(spark, monkeypatch):
+    """Three distant groups of vectors, each with several trees, and a repeated row that asks once."""
+    rng = np.random.default_rng(1)
+    values = np.repeat(np.eye(3, 8), 100, axis=0) + rng.normal(size=(300, 8)) * 0.01
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(values)], "vec_id long, embedding array<double>")
+    monkeypatch.setattr(metric_tree, "CHUNK", 30)
+    found = metric_tree.top_inner_products(table.union(table.where("vec_id = 10")), F.col("vec_id") % 10 == 0).collect()
+    assert len(found) == 150 and all(r["query_id"] // 100 == r["vec_id"] // 100 for r in found)
+
+
 def test_vector_links_match_brute_force(spark):
     values, table = vectors(spark)
     rows = {r["vec_id"]: r for r in near_vectors.near_duplicate_vectors(table).collect()}
