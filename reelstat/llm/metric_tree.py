@@ -21,7 +21,7 @@ from pyspark.sql import Window as W
 
 from reelstat.session import scratch_path
 
-CHUNK, FANOUT, LEAF = 8192, 12, 256
+CHUNK, FANOUT, LEAF = 8192, 12, 1024
 PIVOTS = 1024
 """Most regions into which the vectors are dealt; their pivots and radii are the top node, which every task gets."""
 
@@ -71,6 +71,7 @@ class MetricTree:
         """
         length = float(query @ query) + self.reach
         lifted = np.append(query, 0.0)
+        cut = -np.inf if least is None else least
         best_scores, best_ids, limit = np.zeros(0), np.zeros(0, np.int64), farthest(length, least)
         start = float(np.sqrt(((lifted - self.centre) ** 2).sum()))
         queue = [(max(0.0, start - self.radius), 0, start)]
@@ -80,8 +81,12 @@ class MetricTree:
                 break
             leaf, members, vectors, radii, to_parent = self.pages[page]
             if leaf:
-                low, high = np.searchsorted(to_parent, [distance - limit, distance + limit]) if limit < np.inf else (0, len(members))
-                scores, ids = np.append(best_scores, vectors[low:high] @ query), np.append(best_ids, self.ids[members[low:high]])
+                low, high = np.searchsorted(to_parent, (distance - limit, distance + limit)) if limit < np.inf else (0, len(members))
+                scores = vectors[low:high] @ query
+                good = np.flatnonzero(scores >= cut)
+                if not len(good):
+                    continue
+                scores, ids = np.append(best_scores, scores[good]), np.append(best_ids, self.ids[members[low + good]])
                 allowed = np.ones(len(ids), bool) if not_id is None else ids != not_id
                 scores, ids = scores[allowed], ids[allowed]
                 if len(scores) > k:
@@ -90,7 +95,8 @@ class MetricTree:
                 order = np.lexsort((ids, -scores))[:k]
                 best_scores, best_ids = scores[order], ids[order]
                 if len(order) == k:
-                    limit = min(limit, farthest(length, best_scores[-1]))
+                    cut = max(cut, best_scores[-1])
+                    limit = min(limit, farthest(length, cut))
             else:
                 may = np.abs(distance - to_parent) - radii <= limit
                 away = np.sqrt(((vectors[may] - lifted) ** 2).sum(axis=1))
