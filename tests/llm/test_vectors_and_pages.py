@@ -75,10 +75,23 @@ def test_close_vectors_share_a_band_at_any_length(size):
     across -= (across * first).sum(axis=1, keepdims=True) * first
     second = 0.98 * first + np.sqrt(1 - 0.98 ** 2) * across / np.linalg.norm(across, axis=1, keepdims=True)
     turns = near_vectors.rotations(size)
-    apart = (near_vectors.band_keys(first, turns) != near_vectors.band_keys(second, turns)).all(axis=1)
+    apart = (near_vectors.band_keys(near_vectors.sign_bits(first, turns), size) != near_vectors.band_keys(near_vectors.sign_bits(second, turns), size)).all(axis=1)
     assert apart.mean() < 0.0015
 
 
+@pytest.mark.parametrize("size", [16, 64, 300])
+def test_codes_keep_close_pairs_and_rule_out_others(size):
+    rng = np.random.default_rng(6)
+    first, across = rng.normal(size=(2, 2000, size))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    across -= (across * first).sum(axis=1, keepdims=True) * first
+    second = 0.98 * first + np.sqrt(1 - 0.98 ** 2) * across / np.linalg.norm(across, axis=1, keepdims=True)
+    turn = near_vectors.rotations(size)[0]
+    likely = near_vectors.likely_pairs(near_vectors.coarse(first @ turn), second @ turn > 0, near_vectors.corrections(second @ turn), 0.98)
+    assert np.diag(likely).mean() >= 0.999
+    assert (likely.sum() - np.diag(likely).sum()) / 2000 ** 2 < 0.01
+
+
 def test_archives_hold_each_payload_once(spark):
     """Pages made up for the test: copies, short pages, line breaks in a URL, an empty and a missing page."""
     html = ["a" * 200, "é" * 60, "a" * 200, "short", "short", "", None, "a" * 200, "line\r\n\r\nbreak" * 20]
