@@ -7,10 +7,11 @@ import re
 from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import chain
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
@@ -23,66 +24,116 @@ BLOCK_IDS = 1 << 18
 """A block is closed once it holds this many ids; a document is never split."""
 
 _CHUNK = re.compile(r"\s*\S+|\s+")
+_WIDE_SPACE = re.compile(r"\s (?:\s|\Z)")
 _CONTROL = re.compile("[\x1c-\x1f]")
-_KNOWN_CHUNKS = 500_000
-_JOINED = 40
+_MARK = "\x1c"
+_PLAIN = "^[ \\n][A-Za-zÀ-ÖØ-öø-ɏ]+[.,;:!?]*$"
+_ACCENTED = re.compile("[À-ɏ]")
+_STOPS = re.compile("([.,;:!?]+)")
+_KNOWN_CHUNKS = 300_000
+_JOINED = 100
 
 
 class ChunkTokenizer:
     """Ids of texts by the tokenizers library, which sees each distinct word only once in a while.
 
-    Words are forgotten when they haven't occurred for two fillings of the table.
+    Known words and their ids are two Arrow arrays. When these are full, words
+    that haven't occurred again are forgotten.
 
     The byte-level pattern always ends a match where white space follows other
-    text, so the ids of such chunks, joined, are those of the text. A text with
-    control characters that only Python counts as white space is encoded whole.
+    text, and before a space that other text follows, so the ids of such chunks,
+    joined, are those of the text. A text with control characters that only
+    Python counts as white space is encoded whole.
     """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import WhitespaceSplit
 
-        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer, self.for_plain = Tokenizer.from_str(definition), Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self.for_plain.pre_tokenizer = WhitespaceSplit()
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, number in vocabulary.items():
             self.token_bytes[number] = len(token)
-        self.known: dict[str, bytes] = {}
-        self.earlier: dict[str, bytes] = {}
+        signs = _byte_signs()
+        self.space, self.line_end = f" {signs[32]}", f" {signs[10]} "
+        self.letters = {c: "".join(signs[b] for b in c.encode()) for c in map(chr, range(0xC0, 0x250))}
+        self.words, self.ids, self.again = pa.array([""], pa.large_string()), pa.array([b""], pa.large_binary()), np.ones(1, bool)
 
-    def _learn(self, chunks: list[str]) -> None:
-        """Encode new chunks. Those that white space sets off from the text before go to the library many at a time.
+    def _split(self, row: str) -> str:
+        """A row of plain words in the vocabulary's own signs, with a space at every boundary of the byte-level pattern."""
+        row = _ACCENTED.sub(lambda letter: self.letters[letter[0]], row)
+        return _STOPS.sub(r" \1", row.replace(" ", self.space).replace("\n", self.line_end))
+
+    def _encode(self, tokenizer, rows: list[str], sizes: np.ndarray) -> pa.Array:
+        """The ids of each word, from rows that hold the words in order; ``sizes`` are the words' bytes.
 
         A token of this vocabulary has one character for each of its bytes, so
-        the ids of such a row of chunks are told apart by their lengths.
+        the ids of a row of words are told apart by their lengths.
         """
-        together = [c for c in chunks if c[0].isspace() and not c[-1].isspace() and not _CONTROL.search(c)]
-        alone = set(chunks).difference(together)
-        rows = ["".join(together[i:i + _JOINED]) for i in range(0, len(together), _JOINED)]
         ids = array("I")
-        for coded in self.tokenizer.encode_batch_fast(rows, add_special_tokens=False):
+        for coded in tokenizer.encode_batch_fast(rows, add_special_tokens=False):
             ids.extend(coded.ids)
-        ends = np.cumsum(self.token_bytes[np.frombuffer(ids, np.uint32)]) if ids else np.zeros(0, np.int64)
-        sizes = np.fromiter((len(c) if c.isascii() else len(c.encode()) for c in together), np.int64, len(together))
-        stops = (4 * (np.searchsorted(ends, np.cumsum(sizes)) + 1)).tolist()
-        raw, at = np.frombuffer(ids, np.uint32).astype("<u4").tobytes() if ids else b"", 0
-        for chunk, stop in zip(together, stops):
-            self.known[chunk] = raw[at:stop]
-            at = stop
-        for chunk, coded in zip(alone, self.tokenizer.encode_batch_fast(list(alone), add_special_tokens=False)):
-            self.known[chunk] = np.array(coded.ids, "<u4").tobytes()
+        numbers = np.array(ids, "<u4")
+        stops = np.searchsorted(np.cumsum(self.token_bytes[numbers]), np.cumsum(sizes)) + 1
+        return pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(np.append(0, 4 * stops)), pa.py_buffer(numbers)])
+
+    def _learn(self, new: pa.Array) -> np.ndarray:
+        """Encode new words and return their places among the known ones.
+
+        Words that white space sets off from the text before go to the library
+        many at a time, and those of plain letters already split.
+        """
+        plain = pc.match_substring_regex(new, _PLAIN).to_numpy(zero_copy_only=False)
+        words = new.to_numpy(zero_copy_only=False)
+        others = np.flatnonzero(~plain)
+        apart = np.array([w[0].isspace() and not w[-1].isspace() for w in words[others]], bool)
+        order = [np.flatnonzero(plain), others[apart], others[~apart]]
+        letters, joined, alone = (words[places].tolist() for places in order)
+        rows = [["".join(some[i:i + _JOINED]) for i in range(0, len(some), _JOINED)] for some in (letters, joined)]
+        sizes = [pc.binary_length(new).to_numpy()[places] for places in order]
+        order = np.concatenate(order)
+        places = np.empty(len(new), np.int64)
+        places[order] = len(self.words) + np.arange(len(new))
+        self.words = pa.concat_arrays([self.words, new.take(pa.array(order))])
+        self.ids = pa.concat_arrays([self.ids, self._encode(self.for_plain, list(map(self._split, rows[0])), sizes[0]),
+                                     self._encode(self.tokenizer, rows[1], sizes[1]), self._encode(self.tokenizer, alone, sizes[2])])
+        self.again = np.append(self.again, np.zeros(len(new), bool))
+        return places
 
     def __call__(self, texts: Sequence[str]) -> list[bytes]:
         """Each text's ids as little-endian 32-bit integers."""
-        chunks = [[t] if _CONTROL.search(t) else _CHUNK.findall(t) for t in texts]
-        if len(self.known) > _KNOWN_CHUNKS:
-            self.known, self.earlier = {}, self.known
-        missing = set(chain.from_iterable(chunks)).difference(self.known)
-        again = missing.intersection(self.earlier)
-        self.known.update(zip(again, map(self.earlier.__getitem__, again)))
-        self._learn(list(missing - again))
-        return [b"".join(map(self.known.__getitem__, text)) for text in chunks]
+        whole = [i for i, text in enumerate(texts) if _CONTROL.search(text)]
+        marked = [_MARK.join(_CHUNK.findall(t)) if _WIDE_SPACE.search(t) else t.replace(" ", _MARK + " ") for t in texts]
+        for i in whole:
+            marked[i] = ""
+        chunks = pc.split_pattern(pa.array(marked, pa.large_string()), _MARK)
+        distinct = chunks.flatten().dictionary_encode()
+        if len(self.words) > _KNOWN_CHUNKS:
+            self.again[0] = True
+            kept = pa.array(self.again)
+            self.words, self.ids, self.again = self.words.filter(kept), self.ids.filter(kept), np.zeros(self.again.sum(), bool)
+        places = pc.fill_null(pc.index_in(distinct.dictionary, self.words), -1).to_numpy(zero_copy_only=False).astype(np.int64)
+        new = places < 0
+        self.again[places[~new]] = True
+        places[new] = self._learn(distinct.dictionary.filter(pa.array(new)))
+        ids = self.ids.take(pa.array(places[distinct.indices.to_numpy()]))
+        bounds = np.frombuffer(ids.buffers()[1], np.int64)[chunks.offsets.to_numpy()] if texts else []
+        content = ids.buffers()[2]
+        coded = [content[start:stop].to_pybytes() if stop > start else b"" for start, stop in pairwise(map(int, bounds))]
+        for i, text in zip(whole, self.tokenizer.encode_batch_fast([texts[i] for i in whole], add_special_tokens=False)):
+            coded[i] = np.array(text.ids, "<u4").tobytes()
+        return coded
+
+
+def _byte_signs() -> list[str]:
+    """The character that stands for each byte in a byte-level vocabulary: its own if visible, or the next one from U+0100 on."""
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in visible]
+    return [chr(b) if b in visible else chr(256 + hidden.index(b)) for b in range(256)]
 
 
 @lru_cache(maxsize=1)
