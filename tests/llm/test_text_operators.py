@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from reelstat.llm import bpe, mixing, near_text, quality, shards, token_codec, token_files, toxicity
 from reelstat.llm.dart_minhash import signatures
+from reelstat.llm.words import word_hashes
 from reelstat.session import scratch_path
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, ids string, label string"
@@ -178,6 +179,16 @@ def test_classifiers_on_held_out_rows(spark, fit, score, column):
     assert nothing.where("score IS NULL").count() == 0
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    """Invented texts; each word of the form mark… stands in just three of 6,000 labelled ones, and all these words are known in the end."""
+    ids = [i for i in range(8000) if zlib.crc32(str(i).encode()) % 5][:6000]
+    docs = spark.createDataFrame([(i, f"mark{k // 3} plain") for k, i in enumerate(ids)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, k // 3 % 2) for k, i in enumerate(ids)], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(docs, labels)
+    hashes, _ = word_hashes([f"mark{k}" for k in range(2000)], toxicity.PREFIXES)
+    assert np.isin(toxicity._buckets(hashes), model.known).all()
+
+
 def test_digests_of_the_encoded_documents_job(spark, workdir):
     from reelstat.llm import jobs
 
