@@ -4,13 +4,16 @@ import hashlib
 import os
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from reelstat.llm import bpe, mixing, near_text, quality, shards, token_codec, token_files, toxicity
 from reelstat.llm.dart_minhash import signatures
+from reelstat.llm.labelled import labelled_parts, read_texts
 from reelstat.llm.words import word_hashes
 from reelstat.session import scratch_path
 
@@ -179,6 +182,33 @@ def test_classifiers_on_held_out_rows(spark, fit, score, column):
     assert nothing.where("score IS NULL").count() == 0
 
 
+def test_only_labelled_texts_travel_and_only_once(spark):
+    """Texts of random digits, some of them with a repeated id or several labels; every pair of text and label is learned from."""
+    ids = [i for i in range(1500) if zlib.crc32(str(i).encode()) % 5]
+    docs = [(i, np.random.default_rng(i).bytes(1000).hex()) for i in [*range(1500), *ids[:50]]] + [(ids[60], None), (None, "no id")]
+    labels = [(i, i % 2) for i in [*ids[:400], *ids[:30]]] + [(ids[40], 1), (ids[700], None), (ids[701], 7), (None, 1)]
+    folders = [Path(str(d)) for d in spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()]
+
+    def shuffled():
+        return {file: file.stat().st_size for folder in folders for file in folder.rglob("shuffle_*.data")}
+
+    before = shuffled()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        parts, totals = labelled_parts(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, toxic int"), "toxic")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    travelled = sum(size for file, size in shuffled().items() if file not in before)
+
+    def pairs(batches):
+        for _, texts, found in read_texts(batches):
+            yield pa.RecordBatch.from_pydict({"text": texts, "label": pa.array(found, pa.int32())})
+
+    expected = Counter((text, label) for i, label in labels if i is not None and label in (0, 1) for j, text in docs if i == j and text)
+    assert Counter(map(tuple, parts.mapInArrow(pairs, "text string, label int").collect())) == expected
+    assert sum(totals.values()) == 431 and 0 < travelled < 1.5 * sum(len(text) for text, _ in expected)
+
+
 def test_toxicity_learns_from_every_labelled_text(spark):
     """Invented texts; each word of the form mark… stands in just three of 6,000 labelled ones, and all these words are known in the end."""
     ids = [i for i in range(8000) if zlib.crc32(str(i).encode()) % 5][:6000]
