@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import tracemalloc
 import zlib
 from collections import Counter
 from pathlib import Path
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reelstat.llm import bpe, mixing, near_text, quality, shards, token_codec, token_files, toxicity
 from reelstat.llm.dart_minhash import signatures
-from reelstat.llm.labelled import labelled_parts, read_texts
+from reelstat.llm.labelled import Training, labelled_parts, read_texts
 from reelstat.llm.words import word_hashes
 from reelstat.session import scratch_path
 
@@ -225,3 +226,24 @@ def test_digests_of_the_encoded_documents_job(spark, workdir):
     table(spark, ["ab cd"]).write.parquet(f"{workdir}/documents.parquet")
     row = jobs.encoded_documents(spark, workdir).first()
     assert row["decoded_sha256"] == hashlib.sha256(b"ab cd").hexdigest()
+
+
+def test_training_holds_what_changed_and_no_whole_weights(spark):
+    # Texts and weights made up for the test.
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(40)], "doc_id bigint, text string")
+    parts, _ = labelled_parts(docs, docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic")), "toxic")
+    training = Training(lambda: np.ones((1 << 20, 8), np.float32), 8)
+
+    def learn(texts, first):
+        weights = first(0)
+        weights[[3, 1_000_000]] += sum(len(some) for _, some, _ in texts) > 0
+        return {0: weights}
+
+    tracemalloc.start()
+    for _ in range(2):
+        training.learn(parts, learn)
+    assert tracemalloc.get_traced_memory()[1] < 8 << 20
+    tracemalloc.stop()
+    weights = training.weights()
+    training.close()
+    assert np.flatnonzero((weights != 1).any(axis=1)).tolist() == [3, 1_000_000] and (weights[3] == 3).all()
