@@ -66,28 +66,26 @@ def top_category_by_distinct_amounts(film_category: DataFrame, inventory: DataFr
     """The category whose distinct (amount, link) set sums highest, over three rental-to-payment links.
 
     The links are: same rental, same customer, and the rental's staff id taken as a
-    payment customer id. Because only distinct (name, amount, link) survive, both
-    sides are stacked into (link, key) rows and reduced to distinct (name, link, key)
-    and (link, key, amount) before one join, which keeps the many-to-many customer
-    link from fanning out and reads rentals and payments once.
+    payment customer id. Amounts paid for the rental itself join its current version,
+    which lies by rental_id already, so only (name, amount) is left of that link once
+    copies have their category. The other two links both ask for the amounts that one
+    customer id paid and share one join. Both of its sides are distinct, which keeps
+    the many-to-many customer link from fanning out.
     """
     names = film_category.select("name").distinct()
+    rentals = (current_rentals(rental).select("rental_id", "inventory_id", "customer_id", "staff_id")
+               .join(payment.select("rental_id", "amount").distinct(), "rental_id", "left"))
     links = F.explode(F.array(
-        F.struct(F.lit("rental").alias("link"), F.col("rental_id").alias("k")),
-        F.struct(F.lit("customer").alias("link"), F.col("customer_id").alias("k")),
-        F.struct(F.lit("staff").alias("link"), F.col("staff_id").alias("k"))))
+        F.struct(F.lit("rental").alias("link"), F.lit(None).alias("payer"), F.col("amount")),
+        F.struct(F.lit("customer").alias("link"), F.col("customer_id").alias("payer"), F.lit(None).alias("amount")),
+        F.struct(F.lit("staff").alias("link"), F.col("staff_id").alias("payer"), F.lit(None).alias("amount"))))
     reach = (film_category.select("film_id", "name")
              .join(inventory.select("film_id", "inventory_id"), "film_id")
-             .join(current_rentals(rental).select("inventory_id", "rental_id", "customer_id", "staff_id"),
-                   "inventory_id")
-             .select("name", links.alias("x")).select("name", "x.link", "x.k").distinct())
-    paid_links = F.explode(F.array(
-        F.struct(F.lit("rental").alias("link"), F.col("rental_id").alias("k")),
-        F.struct(F.lit("customer").alias("link"), F.col("customer_id").alias("k")),
-        F.struct(F.lit("staff").alias("link"), F.col("customer_id").alias("k"))))
-    paid = (payment.select(paid_links.alias("x"), "amount")
-            .select("x.link", "x.k", "amount").distinct())
-    triples = reach.join(paid, ["link", "k"]).select("name", "amount", "link").distinct()
+             .join(rentals, "inventory_id")
+             .select("name", links.alias("x")).select("name", "x.link", "x.payer", "x.amount").distinct())
+    paid = payment.select(F.col("customer_id").alias("payer"), F.col("amount").alias("paid")).distinct()
+    triples = (reach.join(paid, "payer", "left")
+               .select("name", F.coalesce("amount", "paid").alias("amount"), "link").distinct())
     sums = triples.groupBy("name").agg(F.sum("amount").alias("sum_amount"))
     return (names.join(sums, "name", "left")
             .orderBy(F.desc_nulls_last("sum_amount"), F.asc_nulls_last("name"))
