co_rented_film_pairs: find the films of each customer-day once

Symptom: co_rented_film_pairs shuffled nearly four times as many bytes as it read.
Evidence: The plan had 34 sorts and 72 exchanges. Leaving out the widest customers was pushed down to the rentals, so the joins and distinct steps above them ran again for each use, over all customer-days.
Fix: The rows are partitioned by customer-day once, which serves the distinct step and the film count. Only customer-days of two or more films can hold a pair; those are saved and read by all later steps. Rental times become days before the first shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 724 -> 355 s, shuffle 2.28 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.59 GB, longest task 23 -> 6 s, peak JVM execution memory of a task 514 -> 403 MB; at 6 GB of input CPU 3112 -> 1304 s, shuffle 16.43 -> 8.59 GB, spill 0.05 -> 0.00 GB, read 3.14 -> 3.56 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 1049 -> 1409 MB; with hot keys, at 1 GB of input CPU 799 -> 400 s, shuffle 2.72 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.58 GB, longest task 22 -> 9 s, peak JVM execution memory of a task 717 -> 369 MB.

@@ -13,23 +13,32 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from reelstat.operators.history import current_rentals
+from reelstat.session import saved
 
 
 def customer_day_films(rental: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Distinct (customer_id, day, film_id) of current rentals whose copy exists; day is the UTC date."""
-    return (current_rentals(rental).select("inventory_id", "customer_id", F.to_date("rental_date").alias("day"))
+    """Distinct (customer_id, day, film_id) of current rentals whose copy exists; day is the UTC date.
+
+    Rows lie by customer-day, so that further steps per customer-day need no shuffle.
+    """
+    dated = rental.select("rental_id", "last_update", "inventory_id", "customer_id", F.to_date("rental_date").alias("day"))
+    return (current_rentals(dated).select("inventory_id", "customer_id", "day")
             .join(inventory.select("inventory_id", "film_id"), "inventory_id")
-            .select("customer_id", "day", "film_id").distinct())
+            .select("customer_id", "day", "film_id").repartition("customer_id", "day").distinct())
 
 
 def co_rented_film_pairs(rental: DataFrame, inventory: DataFrame, min_customers: int = 3) -> DataFrame:
-    """``film_a < film_b`` pairs co-rented on a customer-day by at least ``min_customers`` distinct customers."""
-    rows = customer_day_films(rental, inventory)
+    """``film_a < film_b`` pairs co-rented on a customer-day by at least ``min_customers`` distinct customers.
+
+    Customer-days of one film hold no pair. The others are saved, as several steps read them.
+    """
+    films = F.count(F.lit(1)).over(Window.partitionBy("customer_id", "day"))
+    rows = saved(customer_day_films(rental, inventory).withColumn("films", films).where(F.col("films") > 1), "customer-day-films")
     set_apart = max(min_customers - 1, 0)
-    widest = (rows.groupBy("customer_id", "day").agg(F.count(F.lit(1)).alias("films"))
-              .groupBy("customer_id").agg(F.max("films").alias("widest"))
+    widest = (rows.groupBy("customer_id").agg(F.max("films").alias("widest"))
               .orderBy(F.desc("widest"), "customer_id").limit(set_apart).select("customer_id"))
     ordinary = rows.join(F.broadcast(widest), "customer_id", "left_anti")
     heavy = rows.join(F.broadcast(widest), "customer_id", "left_semi")

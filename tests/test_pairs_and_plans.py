@@ -32,6 +32,34 @@ def test_pairs_count_set_apart_customers(spark):
     assert got == {(10, 20): 3}
 
 
+RENTAL = ("rental_id bigint, rental_date timestamp, inventory_id bigint, customer_id bigint, return_date timestamp, staff_id bigint, "
+          "last_update timestamp")
+
+
+def test_pairs_with_repeats_and_missing_values(spark):
+    ts, later = dt.datetime(2024, 1, 1, 10), dt.datetime(2024, 1, 2, 10)
+    # Rentals made up for the test: customers 1 to 4 rent copies 100 and 101 on one day, 4 on another date than the rest.
+    rows = [(10 * c + k, later if c == 4 else ts, 100 + k, c, None, 1, ts) for c in (1, 2, 3, 4) for k in (0, 1)]
+    rows += rows[:3]                                                            # repeated rows
+    rows += [(50, ts, 102, 1, None, 1, ts), (50, ts, 999, 1, None, 1, later)]   # moved to a copy that doesn't exist
+    rows += [(60 + k, ts, 100 + k, None, None, 1, ts) for k in (0, 1)]          # no customer
+    rows += [(70 + k, None, 100 + k, 7, None, 1, ts) for k in (0, 1)]           # no date
+    rows += [(80, ts, 100, 8, None, 1, ts), (81, later, 101, 8, None, 1, ts)]   # one film on each of two days
+    inventory = spark.createDataFrame([(100, 10), (101, 20), (102, 30), (103, 10)], "inventory_id bigint, film_id bigint")
+    rental = spark.createDataFrame(rows, RENTAL)
+    for least, found in ((1, [(10, 20, 4)]), (3, [(10, 20, 4)]), (4, [(10, 20, 4)]), (5, [])):
+        assert [tuple(r) for r in pairs.co_rented_film_pairs(rental, inventory, least).collect()] == found
+    assert pairs.co_rented_film_pairs(rental.limit(0), inventory).isEmpty()
+
+
+def test_pairs_read_rentals_once(spark, workdir):
+    ts = dt.datetime(2024, 1, 1, 10)
+    spark.createDataFrame([(1, ts, 100, 1, None, 1, ts)], RENTAL).write.parquet(f"{workdir}/rental")
+    inventory = spark.createDataFrame([(100, 10)], "inventory_id bigint, film_id bigint")
+    found = pairs.co_rented_film_pairs(spark.read.parquet(f"{workdir}/rental"), inventory)
+    assert not [f for f in found.inputFiles() if f"{workdir}/rental" in f]
+
+
 REPORT_JOBS = [reports.films_per_category, reports.top_actors_by_loan_days, reports.top_category_by_distinct_amounts,
                reports.top_category_by_city_pattern, reports.top_category_by_rental_hours, reports.sales_by_store,
                reports.customer_balance, reports.payment_rental_reconciliation, analytics.customer_lifetime_value, analytics.concurrent_rentals_peak,
