co_rented_film_pairs: look each pair up from its rarer film

Symptom: co_rented_film_pairs sent 57 MB through one shuffle to find 0.2 million matches, and this part grew faster than the input.
Evidence: To count the set-apart customers, every pair was joined to all their days with film_a. Popular films have most of these days: 8.46 million rows.
Fix: Each pair now starts from whichever of its two films these customers rented on fewer days. Pairs of which they never rented one film drop out first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 724 -> 355 s, shuffle 2.28 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.59 GB, longest task 23 -> 6 s, peak JVM execution memory of a task 514 -> 403 MB; at 6 GB of input CPU 3112 -> 1304 s, shuffle 16.43 -> 8.59 GB, spill 0.05 -> 0.00 GB, read 3.14 -> 3.56 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 1049 -> 1409 MB; with hot keys, at 1 GB of input CPU 799 -> 400 s, shuffle 2.72 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.58 GB, longest task 22 -> 9 s, peak JVM execution memory of a task 717 -> 369 MB.

@@ -5,8 +5,9 @@ Pairs are only ever listed inside ordinary customer-days. With a threshold of
 shop's counter account among them) are set apart. No pair can reach ``m``
 customers from them alone, so every answer has at least one ordinary customer and
 appears among the ordinary pairs. For each ordinary pair the set-apart customers
-are then counted by checking whether one of their days holds both films; their
-own days are never expanded into pairs.
+are then counted by checking whether one of their days holds both films, starting
+from the days of the film that they rented less often; their own days are never
+expanded into pairs.
 """
 
 from __future__ import annotations
@@ -30,6 +31,16 @@ def customer_day_films(rental: DataFrame, inventory: DataFrame) -> DataFrame:
             .select("customer_id", "day", "film_id").repartition("customer_id", "day").distinct())
 
 
+def with_rarer_film(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Pairs whose films both occur in ``rows``, with the film that has fewer rows there (``rarer``) and the ``other`` one."""
+    sizes = rows.groupBy("film_id").agg(F.count(F.lit(1)).alias("n"))
+    a_is_rarer = F.col("n_a") <= F.col("n_b")
+    return (pairs.join(sizes.select(F.col("film_id").alias("film_a"), F.col("n").alias("n_a")), "film_a")
+            .join(sizes.select(F.col("film_id").alias("film_b"), F.col("n").alias("n_b")), "film_b")
+            .select("film_a", "film_b", F.when(a_is_rarer, F.col("film_a")).otherwise(F.col("film_b")).alias("rarer"),
+                    F.when(a_is_rarer, F.col("film_b")).otherwise(F.col("film_a")).alias("other")))
+
+
 def co_rented_film_pairs(rental: DataFrame, inventory: DataFrame, min_customers: int = 3) -> DataFrame:
     """``film_a < film_b`` pairs co-rented on a customer-day by at least ``min_customers`` distinct customers.
 
@@ -47,10 +58,9 @@ def co_rented_film_pairs(rental: DataFrame, inventory: DataFrame, min_customers:
     pairs = (a.join(b, ["customer_id", "day"]).where(F.col("film_a") < F.col("film_b"))
              .select("customer_id", "film_a", "film_b").distinct()
              .groupBy("film_a", "film_b").agg(F.count(F.lit(1)).alias("ordinary")))
-    ha = heavy.select("customer_id", "day", F.col("film_id").alias("film_a"))
-    hb = heavy.select("customer_id", "day", F.col("film_id").alias("film_b"))
-    extra = (pairs.select("film_a", "film_b").join(ha, "film_a")
-             .join(hb, ["customer_id", "day", "film_b"], "left_semi")
+    extra = (with_rarer_film(pairs.select("film_a", "film_b"), heavy)
+             .join(heavy.select("customer_id", "day", F.col("film_id").alias("rarer")), "rarer")
+             .join(heavy.select("customer_id", "day", F.col("film_id").alias("other")), ["customer_id", "day", "other"], "left_semi")
              .select("film_a", "film_b", "customer_id").distinct()
              .groupBy("film_a", "film_b").agg(F.count(F.lit(1)).alias("extra")))
     counted = (pairs.join(extra, ["film_a", "film_b"], "left")

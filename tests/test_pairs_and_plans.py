@@ -60,6 +60,12 @@ def test_pairs_read_rentals_once(spark, workdir):
     assert not [f for f in found.inputFiles() if f"{workdir}/rental" in f]
 
 
+def test_pairs_are_looked_up_from_their_rarer_film(spark):
+    rows = spark.createDataFrame([(10,), (10,), (20,), (30,), (30,), (30,), (40,)], "film_id bigint")
+    found = pairs.with_rarer_film(spark.createDataFrame([(10, 20), (10, 30), (20, 40), (20, 99)], "film_a bigint, film_b bigint"), rows)
+    assert sorted(map(tuple, found.collect())) == [(10, 20, 20, 10), (10, 30, 10, 30), (20, 40, 20, 40)]
+
+
 REPORT_JOBS = [reports.films_per_category, reports.top_actors_by_loan_days, reports.top_category_by_distinct_amounts,
                reports.top_category_by_city_pattern, reports.top_category_by_rental_hours, reports.sales_by_store,
                reports.customer_balance, reports.payment_rental_reconciliation, analytics.customer_lifetime_value, analytics.concurrent_rentals_peak,
