@@ -80,21 +80,25 @@ def store_revenue_stream_hourly(spark: SparkSession, source_dir: str, file_glob:
                                 target: str, checkpoint: str) -> DataFrame:
     """Payments per store (of the staff member) in tumbling UTC hours; repeats once, nothing dropped as late.
 
-    Deduplication and window sums live in Spark's checkpointed state; each batch's
-    updated windows are merged into a keyed table, later batches winning.
+    Deduplication and hourly sums live in Spark's checkpointed state; each batch's
+    updated hours are merged into a keyed table, later batches winning. Payments are
+    cut to their hour before they are shuffled, so only the hour travels and is kept.
     """
-    payments = file_stream(spark, "payment", source_dir, file_glob).dropDuplicates(["payment_id"])
-    windows = (payments.join(F.broadcast(staff.select("staff_id", "store_id")), "staff_id")
-               .groupBy("store_id", F.window("payment_date", "1 hour").alias("w"))
-               .agg(F.sum("amount").alias("revenue"), F.count(F.lit(1)).alias("payments")))
+    seconds = F.unix_seconds("payment_date")
+    hour = F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600)))
+    payments = (file_stream(spark, "payment", source_dir, file_glob)
+                .select("payment_id", "staff_id", "amount", hour.alias("window_start"))
+                .dropDuplicates(["payment_id"]).where(F.col("window_start").isNotNull()))
+    hours = (payments.join(F.broadcast(staff.select("staff_id", "store_id")), "staff_id")
+             .groupBy("store_id", "window_start")
+             .agg(F.sum("amount").alias("revenue"), F.count(F.lit(1)).alias("payments")))
     table = KeyedTable(spark, target, ["store_id", "window_start"], "batch", ["store_id", "window_start", "revenue",
                                                                              "payments", "batch"], buckets=8)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch.select("store_id", F.col("w.start").alias("window_start"), "revenue", "payments",
-                                 F.lit(batch_id).cast("bigint").alias("batch")))
+        table.merge(batch.withColumn("batch", F.lit(batch_id).cast("bigint")))
 
-    (windows.writeStream.outputMode("update").foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
+    (hours.writeStream.outputMode("update").foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
      .trigger(availableNow=True).start().awaitTermination())
     return table.read().select("store_id", "window_start", F.col("revenue").cast("decimal(15,2)").alias("revenue"),
                                "payments")

@@ -1,10 +1,13 @@
 """Current-rental merges, clean payment loads and streaming jobs against batch statements of their results."""
 
+import datetime as dt
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from reelstat import schema
 from reelstat.operators.history import current_rentals
 from reelstat.plans import streams
 from reelstat.sources.tables import Tables
@@ -79,8 +82,27 @@ def test_hourly_revenue_stream(spark, workdir):
     assert_same(rentals.store_revenue_stream_hourly(*args), duck(root), rentals.HOURLY_STORE_REVENUE_SQL)
 
 
+def test_hourly_revenue_goes_on_after_a_restart(spark, workdir):
+    """Repeats in a later file, missing dates and unknown staff; the state holds plain hours."""
+    at = dt.datetime(2024, 5, 1, 10, 59, 59, 999999)
+    # Payments made up for the test.
+    first = [(1, 7, 1, 1, Decimal("2.00"), at), (1, 7, 1, 1, Decimal("2.00"), at), (2, 7, 1, 2, Decimal("1.00"), None),
+             (3, 7, 99, 3, Decimal("4.00"), at), (4, 7, None, 4, Decimal("4.00"), at), (5, 7, 1, 5, None, at)]
+    second = [first[0], (6, 7, 2, 6, Decimal("-0.50"), at), (7, 7, 1, 7, Decimal("3.00"), dt.datetime(2024, 5, 1, 11)),
+              (8, 7, 3, 8, Decimal("9.00"), dt.datetime(1969, 12, 31, 23, 30))]
+    staff = spark.createDataFrame([(1, 1), (2, 1), (3, 2)], "staff_id bigint, store_id bigint")
+    args = (spark, f"{workdir}/p", "*.parquet", staff, f"{workdir}/t", f"{workdir}/c")
+    for rows in (first, second, []):
+        spark.createDataFrame(rows, schema.struct_type("payment")).coalesce(1).write.mode("append").parquet(f"{workdir}/p")
+        found = rentals.store_revenue_stream_hourly(*args)
+    assert sorted(map(tuple, found.collect())) == [
+        (1, dt.datetime(2024, 5, 1, 10), Decimal("1.50"), 3), (1, dt.datetime(2024, 5, 1, 11), Decimal("3.00"), 1),
+        (2, dt.datetime(1969, 12, 31, 23), Decimal("9.00"), 1)]
+    keys = spark.read.format("statestore").load(f"{workdir}/c").select("key.*")
+    assert [kind for _, kind in keys.dtypes] == ["bigint", "timestamp"]
+
+
 def test_month_partitioned_merge(spark, workdir):
-    from reelstat import schema
     from reelstat.sources.keyed import KeyedTable
     rental = Tables(spark, data_root("odd"))["rental"]
     table = KeyedTable(spark, os.path.join(workdir, "m"), ["rental_id"], "last_update", schema.column_names("rental"),
